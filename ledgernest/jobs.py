@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgernest import schemas
-from ledgernest.operators import address_parsing, stats
+from ledgernest.operators import address_parsing, profile, quality, reports, selection, stats
 from ledgernest.operators.nesting import attach_children
 from ledgernest.plans import document, publish, summary
 from ledgernest.sources import tables
@@ -148,3 +148,138 @@ def publish_documents_lenient(spark: SparkSession, folder: str) -> DataFrame:
 def parquet_scan_nested_from(spark: SparkSession, path: str) -> DataFrame:
     """A stored account summary read back with its entity types."""
     return read_parquet(spark, path, schemas.ACCOUNT_SUMMARY)
+
+
+# --- selections ----------------------------------------------------------------------
+
+
+def filter_contains(spark: SparkSession, folder: str) -> DataFrame:
+    """Account rows whose holder key embeds the literal IND00000000012."""
+    return selection.filter_contains(tables.read_accounts(spark, folder), selection.HOLDER_KEY_LITERAL)
+
+
+# --- data checks ---------------------------------------------------------------------
+
+
+def orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Account rows that no customer row owns."""
+    return quality.orphan_rows(tables.read_accounts(spark, folder), tables.read_customers(spark, folder))
+
+
+def orphan_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Address rows that no customer row owns."""
+    return quality.orphan_rows(tables.read_addresses(spark, folder), tables.read_customers(spark, folder))
+
+
+def orphan_account_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per holder key naming no customer: its rows and balance total."""
+    return quality.orphan_account_keys(
+        tables.read_accounts(spark, folder), tables.read_customers(spark, folder)
+    )
+
+
+def customers_without_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer keys that own no account row."""
+    return quality.keys_without_children(
+        tables.read_customers(spark, folder), tables.read_accounts(spark, folder)
+    )
+
+
+def customers_without_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer keys that have no address row."""
+    return quality.keys_without_children(
+        tables.read_customers(spark, folder), tables.read_addresses(spark, folder)
+    )
+
+
+def duplicate_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer keys on several rows, with the number of distinct name versions."""
+    return quality.repeated_keys(tables.read_customers(spark, folder), "customerId", ["forename", "surname"])
+
+
+def duplicate_account_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Account keys on several rows, with the number of distinct versions."""
+    return quality.repeated_keys(tables.read_accounts(spark, folder), "accountId", ["customerId", "balance"])
+
+
+def duplicate_address_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Address keys on several rows, with the number of distinct versions."""
+    return quality.repeated_keys(tables.read_addresses(spark, folder), "addressId", ["customerId", "address"])
+
+
+def near_miss_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that match a customer only after trimming blanks and ignoring case."""
+    return quality.near_miss_keys(
+        tables.read_customers(spark, folder),
+        tables.read_accounts(spark, folder),
+        tables.read_addresses(spark, folder),
+    )
+
+
+def summary_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broken law of the account summary built from the folder's tables."""
+    return quality.summary_violations(account_summary(spark, folder))
+
+
+# --- reports and profiles ------------------------------------------------------------
+
+
+def balance_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, accounts and total balance per country of valid addresses."""
+    return reports.balance_by_country(
+        tables.read_customers(spark, folder),
+        tables.read_accounts(spark, folder),
+        tables.read_addresses(spark, folder),
+    )
+
+
+def customers_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid known address rows and distinct customers per city and country."""
+    return reports.customers_per_city(tables.read_customers(spark, folder), tables.read_addresses(spark, folder))
+
+
+def approx_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct known customers with a valid address per country."""
+    return reports.approx_customers_per_country(
+        tables.read_customers(spark, folder), tables.read_addresses(spark, folder)
+    )
+
+
+def top_customers_by_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred customers with the largest total balance."""
+    return reports.top_customers_by_balance(tables.read_customers(spark, folder), tables.read_accounts(spark, folder))
+
+
+def accounts_per_customer_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows per number of accounts."""
+    return reports.accounts_per_customer_histogram(
+        tables.read_customers(spark, folder), tables.read_accounts(spark, folder)
+    )
+
+
+def heaviest_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty holder keys with the most account rows and their share."""
+    return reports.heaviest_keys(tables.read_accounts(spark, folder))
+
+
+def balance_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate deciles of all non-NULL balances."""
+    return reports.balance_quantiles_approx(tables.read_accounts(spark, folder))
+
+
+def _record_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {
+        tables.CUSTOMER_TABLE: tables.read_customers(spark, folder),
+        tables.ACCOUNT_TABLE: tables.read_accounts(spark, folder),
+        tables.ADDRESS_TABLE: tables.read_addresses(spark, folder),
+    }
+
+
+def input_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rows, NULLs and distinct values of every record-table column."""
+    return profile.profile_tables(_record_tables(spark, folder))
+
+
+def approx_input_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profile with estimated distinct counts, one pass per table."""
+    return profile.profile_tables(_record_tables(spark, folder), approximate=True)

@@ -72,3 +72,29 @@ def left_join_stats(customers: DataFrame, stats: DataFrame) -> DataFrame:
     joined = customers.join(stats, on="customerId", how="left")
     joined = joined.select(*[F.col(c) for c in customers.columns], *STAT_COLUMNS)
     return fill_numeric_nulls(joined, STAT_COLUMNS)
+
+
+# Reference result in DuckDB SQL: statistics per holder key, NULL key included.
+ACCOUNT_STATS_SQL = """
+SELECT customerId,
+       count(customerId) AS numberAccounts,
+       CAST(sum(balance) AS BIGINT) AS totalBalance,
+       avg(balance) AS averageBalance
+FROM account_data
+GROUP BY customerId
+"""
+
+# Reference result in DuckDB SQL: customers with zero-filled statistics.
+LEFT_JOIN_STATS_SQL = f"""
+SELECT c.customerId, c.forename, c.surname,
+       coalesce(s.numberAccounts, 0) AS numberAccounts,
+       coalesce(s.totalBalance, 0) AS totalBalance,
+       coalesce(s.averageBalance, 0.0) AS averageBalance
+FROM customer_data c
+LEFT JOIN ({ACCOUNT_STATS_SQL}) s ON c.customerId = s.customerId
+"""
+
+# Reference result in DuckDB SQL: account rows with NULL balances set to 0.
+FILL_NUMERIC_NULLS_SQL = """
+SELECT customerId, accountId, coalesce(balance, 0) AS balance FROM account_data
+"""

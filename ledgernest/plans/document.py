@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgernest import schemas
 from ledgernest.functions.addresses import parsed_address_columns
-from ledgernest.operators.address_parsing import assert_addresses_valid
+from ledgernest.operators.address_parsing import PARSE_ADDRESSES_SQL, assert_addresses_valid
 from ledgernest.operators.nesting import ADDRESS_FIELDS, attach_children, collect_children
 from ledgernest.operators.stats import STAT_COLUMNS
+from ledgernest.plans.summary import ACCOUNT_SUMMARY_SQL
 from ledgernest.sources.tables import POSITION_COLS
 
 DOCUMENT_BASE = ["customerId", "forename", "surname", "accounts"]
@@ -79,3 +80,45 @@ def customer_document_file_order(summary: DataFrame, addresses: DataFrame) -> Da
     :func:`ledgernest.plans.summary.account_summary_file_order`).
     """
     return customer_document(summary, addresses, strict=False, address_order=POSITION_COLS)
+
+
+# Reference parsed-address arrays per customer key in DuckDB SQL.
+ADDRESS_ARRAYS_SQL = f"""
+SELECT customerId,
+       list(struct_pack(addressId := addressId, customerId := customerId,
+                        streetNumber := streetNumber, street := street,
+                        city := city, country := country)
+            ORDER BY addressId ASC NULLS FIRST, customerId ASC NULLS FIRST,
+                     streetNumber ASC NULLS FIRST, street ASC NULLS FIRST,
+                     city ASC NULLS FIRST, country ASC NULLS FIRST) AS address
+FROM ({PARSE_ADDRESSES_SQL})
+WHERE customerId IS NOT NULL
+GROUP BY customerId
+"""
+
+# Reference result in DuckDB SQL: every customer row with its parsed addresses.
+ATTACH_ADDRESSES_SQL = f"""
+SELECT c.customerId, c.forename, c.surname, coalesce(p.address, []) AS address
+FROM customer_data c
+LEFT JOIN ({ADDRESS_ARRAYS_SQL}) p ON c.customerId = p.customerId
+"""
+
+
+def _document_sql(columns: str) -> str:
+    return f"""
+WITH summary AS ({ACCOUNT_SUMMARY_SQL}),
+per_key AS ({ADDRESS_ARRAYS_SQL})
+SELECT {columns}, coalesce(p.address, []) AS address
+FROM summary s
+LEFT JOIN per_key p ON s.customerId = p.customerId
+"""
+
+
+# Reference result in DuckDB SQL: the lenient customer document.
+CUSTOMER_DOCUMENT_LENIENT_SQL = _document_sql("s.customerId, s.forename, s.surname, s.accounts")
+
+# Reference result in DuckDB SQL: the lenient document with the summary's statistics.
+CUSTOMER_DOCUMENT_WITH_STATS_SQL = _document_sql(
+    "s.customerId, s.forename, s.surname, s.accounts, "
+    "s.numberAccounts, s.totalBalance, s.averageBalance"
+)
