@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgernest import schemas
 from ledgernest.operators import address_parsing, profile, quality, reports, selection, stats
 from ledgernest.operators.nesting import attach_children
-from ledgernest.plans import document, publish, summary
-from ledgernest.sources import tables
+from ledgernest.plans import csv_pipeline, document, publish, summary
+from ledgernest.sources import csv_lines, tables
 from ledgernest.sources.parquet_io import read_parquet
 from ledgernest.sources.workspace import job_folder
 
@@ -283,3 +283,63 @@ def input_profile(spark: SparkSession, folder: str) -> DataFrame:
 def approx_input_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Column profile with estimated distinct counts, one pass per table."""
     return profile.profile_tables(_record_tables(spark, folder), approximate=True)
+
+
+# --- the CSV drop ----------------------------------------------------------------------
+
+
+def _csv_quarantine(spark: SparkSession, folder: str, job: str) -> str:
+    return job_folder(spark, job, folder) + "/rejected_lines"
+
+
+def _csv_scan(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    lines = tables.read_csv_lines(spark, folder)
+    return csv_lines.read_csv_kind(lines, kind, _csv_quarantine(spark, folder, f"csv_scan_{kind}"))
+
+
+def csv_scan_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer CSV lines bound by header name; rejected lines are quarantined."""
+    return _csv_scan(spark, folder, "customers")
+
+
+def csv_scan_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Account CSV lines with a strict bigint balance; rejected lines are quarantined."""
+    return _csv_scan(spark, folder, "accounts")
+
+
+def csv_scan_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Address CSV lines with the raw address text; rejected lines are quarantined."""
+    return _csv_scan(spark, folder, "addresses")
+
+
+def csv_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected CSV data line of the three kinds, with the reason."""
+    return csv_lines.rejected_lines(tables.read_csv_lines(spark, folder))
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV file: whether its header has every required column of its kind."""
+    return csv_lines.header_report(tables.read_csv_lines(spark, folder))
+
+
+def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV file and column, the type that value-based inference would give."""
+    return csv_lines.infer_column_types(tables.read_csv_lines(spark, folder))
+
+
+def account_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Account summary built from the accepted customer and account CSV lines."""
+    return csv_pipeline.account_summary_from_csv(
+        tables.read_csv_lines(spark, folder), _csv_quarantine(spark, folder, "account_summary_csv")
+    )
+
+
+def publish_documents_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """From the CSV drop: quarantine bad lines, then publish leniently."""
+    root = job_folder(spark, "publish_documents_csv", folder)
+    folders = publish.PublishFolders(
+        summary=f"{root}/summary", document=f"{root}/document", invalid_addresses=f"{root}/invalid_addresses"
+    )
+    return csv_pipeline.publish_documents_from_csv(
+        tables.read_csv_lines(spark, folder), f"{root}/rejected_lines", folders
+    )
