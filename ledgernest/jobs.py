@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgernest import schemas
 from ledgernest.operators import address_parsing, profile, quality, reports, selection, stats
 from ledgernest.operators.nesting import attach_children
-from ledgernest.plans import csv_pipeline, document, publish, summary
+from ledgernest.plans import contains, csv_pipeline, document, publish, summary
 from ledgernest.sources import csv_lines, tables
 from ledgernest.sources.parquet_io import read_parquet
 from ledgernest.sources.workspace import job_folder
@@ -343,3 +343,42 @@ def publish_documents_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv_pipeline.publish_documents_from_csv(
         tables.read_csv_lines(spark, folder), f"{root}/rejected_lines", folders
     )
+
+
+# --- substring key matching and stored-order arrays ------------------------------------
+
+
+def nest_join_contains(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct customer key, every account whose key contains it."""
+    return contains.contained_account_arrays(tables.read_customers(spark, folder), tables.read_accounts(spark, folder))
+
+
+def account_summary_contains(spark: SparkSession, folder: str) -> DataFrame:
+    """Account summary with substring-matched arrays and exact statistics."""
+    return contains.account_summary_contains(tables.read_customers(spark, folder), tables.read_accounts(spark, folder))
+
+
+def customer_document_contains(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient document from the stored substring-mode summary, addresses matched by substring."""
+    stored = _stored_summary(spark, folder, "customer_document_contains", account_summary_contains(spark, folder))
+    return contains.customer_document_contains(stored, tables.read_addresses(spark, folder))
+
+
+def contains_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Account rows substring matching gives to a customer whose key is not theirs."""
+    return contains.contains_leakage(tables.read_customers(spark, folder), tables.read_accounts(spark, folder))
+
+
+def account_summary_file_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Account summary whose arrays follow the stored order of the account rows."""
+    return summary.account_summary_file_order(
+        tables.read_customers(spark, folder), tables.read_accounts_with_position(spark, folder)
+    )
+
+
+def customer_document_file_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient document from the stored file-order summary; addresses in stored order."""
+    stored = _stored_summary(
+        spark, folder, "customer_document_file_order", account_summary_file_order(spark, folder)
+    )
+    return document.customer_document_file_order(stored, tables.read_addresses_with_position(spark, folder))
