@@ -19,6 +19,7 @@ from ledgernest.plans import contains, csv_pipeline, document, publish, summary
 from ledgernest.sources import csv_lines, tables
 from ledgernest.sources.parquet_io import read_parquet
 from ledgernest.sources.workspace import job_folder
+from ledgernest.streaming import incremental
 
 
 def _stored_summary(spark: SparkSession, folder: str, job: str, built: DataFrame) -> DataFrame:
@@ -382,3 +383,53 @@ def customer_document_file_order(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, "customer_document_file_order", account_summary_file_order(spark, folder)
     )
     return document.customer_document_file_order(stored, tables.read_addresses_with_position(spark, folder))
+
+
+# --- streams ---------------------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, folder: str, job: str, quarantine: bool = False):
+    root = job_folder(spark, job, folder)
+    return incremental.StreamFolders(
+        checkpoint=f"{root}/checkpoint",
+        output=f"{root}/output",
+        quarantine=f"{root}/quarantine" if quarantine else None,
+    )
+
+
+def _table_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
+    # The glob matches the table whether it is stored as one file or as a folder.
+    return incremental.read_stream(spark, tables.table_path(folder, table) + "*", schema)
+
+
+def account_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics per holder key kept current over the account rows as a stream."""
+    folders = _stream_folders(spark, folder, "account_stats_stream")
+    stream = _table_stream(spark, folder, tables.ACCOUNT_TABLE, schemas.ACCOUNT)
+    incremental.start_account_stats(stream, folders).awaitTermination()
+    return read_parquet(spark, folders.output, schemas.ACCOUNT_STATS)
+
+
+def account_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The account summary kept current over the account rows as a stream."""
+    folders = _stream_folders(spark, folder, "account_summary_stream")
+    stream = _table_stream(spark, folder, tables.ACCOUNT_TABLE, schemas.ACCOUNT)
+    incremental.start_account_summary(tables.read_customers(spark, folder), stream, folders).awaitTermination()
+    return read_parquet(spark, folders.output, schemas.ACCOUNT_SUMMARY)
+
+
+def address_validation_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed valid addresses of the address rows as a stream; invalid ones quarantined."""
+    folders = _stream_folders(spark, folder, "address_validation_stream", quarantine=True)
+    stream = _table_stream(spark, folder, tables.ADDRESS_TABLE, schemas.RAW_ADDRESS)
+    incremental.start_address_validation(stream, folders).awaitTermination()
+    return incremental.read_batches(spark, folders.output, schemas.ADDRESS)
+
+
+def customer_document_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The lenient document kept current over the address rows as a stream."""
+    folders = _stream_folders(spark, folder, "customer_document_stream")
+    stored = _stored_summary(spark, folder, "customer_document_stream", account_summary(spark, folder))
+    stream = _table_stream(spark, folder, tables.ADDRESS_TABLE, schemas.RAW_ADDRESS)
+    incremental.start_customer_document(stored, stream, folders).awaitTermination()
+    return read_parquet(spark, folders.output, schemas.CUSTOMER_DOCUMENT)
