@@ -48,6 +48,8 @@ ADDRESS = T.StructType(
     ]
 )
 
+INVALID_ADDRESS = T.StructType(RAW_ADDRESS.fields + [T.StructField("reason", T.StringType())])
+
 ACCOUNTS_ARRAY = T.ArrayType(ACCOUNT, containsNull=False)
 ADDRESS_ARRAY = T.ArrayType(ADDRESS, containsNull=False)
 
