@@ -12,7 +12,7 @@ code generation and never blocks predicate pushdown.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Separator between address parts: a comma followed by exactly one space.
@@ -34,28 +34,39 @@ def address_parts(address: Column) -> Column:
     return F.split(trimmed, SEPARATOR, -1)
 
 
-def parsed_address_columns(address: Column) -> dict[str, Column]:
-    """Columns ``streetNumber, street, city, country, valid, reason``.
+PARTS_COL = "_address_parts"
+_NUMBER_COL = "_street_number"
+_REASON_COL = "_address_reason"
 
-    ``reason`` is NULL for a valid address; for an invalid one the four parts
-    are NULL.
+
+def with_parsed_address(df: DataFrame, address: str = "address") -> DataFrame:
+    """``df`` plus ``streetNumber, street, city, country, valid, reason``.
+
+    The split is computed once in its own projection and the verdict in the
+    next, because Spark does not share a subexpression between the branches of
+    a conditional: written as one projection the split would run once per
+    derived column. ``reason`` is NULL for a valid address; for an invalid one
+    the four parts are NULL.
     """
-    parts = address_parts(address)
+    parts = F.col(PARTS_COL)
     first = F.get(parts, 0)
-    number = first.try_cast("int")
-    enough_parts = F.size(parts) >= 4
-    number_ok = first.rlike(_NUMBER) & number.isNotNull()
-    reason = (
-        F.when(address.isNull(), F.lit(REASON_NULL))
-        .when(~enough_parts, F.lit(REASON_TOO_FEW_PARTS))
-        .when(~number_ok, F.lit(REASON_BAD_NUMBER))
+    staged = df.withColumn(PARTS_COL, address_parts(F.col(address)))
+    staged = staged.withColumn(_NUMBER_COL, F.when(first.rlike(_NUMBER), first.try_cast("int")))
+    staged = staged.withColumn(
+        _REASON_COL,
+        F.when(F.col(address).isNull(), F.lit(REASON_NULL))
+        .when(F.size(parts) < 4, F.lit(REASON_TOO_FEW_PARTS))
+        .when(F.col(_NUMBER_COL).isNull(), F.lit(REASON_BAD_NUMBER)),
+    )
+    valid = F.col(_REASON_COL).isNull()
+    parsed = staged.withColumns(
+        {
+            "streetNumber": F.when(valid, F.col(_NUMBER_COL)),
+            "street": F.when(valid, F.get(parts, 1)),
+            "city": F.when(valid, F.get(parts, 2)),
+            "country": F.when(valid, F.get(parts, 3)),
+            "valid": valid,
+            "reason": F.col(_REASON_COL),
+        }
     )
-    valid = reason.isNull()
-    return {
-        "streetNumber": F.when(valid, number),
-        "street": F.when(valid, F.get(parts, 1)),
-        "city": F.when(valid, F.get(parts, 2)),
-        "country": F.when(valid, F.get(parts, 3)),
-        "valid": valid,
-        "reason": reason,
-    }
+    return parsed.drop(PARTS_COL, _NUMBER_COL, _REASON_COL)

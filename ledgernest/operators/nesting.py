@@ -4,8 +4,10 @@ The nest join is split in two distributed steps:
 
 1. :func:`collect_children` -- one grouped aggregation over the child table
    gives one row per key holding the ordered array of its child rows (plus any
-   other per-key aggregates, computed in the same pass). Spark pre-aggregates
-   on the map side, so the shuffle carries one partial array per key and task.
+   other per-key aggregates, computed in the same pass). The rows are shuffled
+   by key first and aggregated once: a partial array holds every row it
+   covers, so map-side pre-aggregation would shuffle the same bytes and only
+   add a hash-map pass (and Spark's sort-based fallback) on the map side.
 2. :func:`attach_children` -- one left equi-join of the parents to that
    per-key table. Each parent row meets at most one nested row, so nothing
    multiplies; parents without children get ``[]``, never NULL.
@@ -51,7 +53,8 @@ def collect_children(
     """
     if not keep_null_key:
         children = children.where(F.col(key).isNotNull())
-    return children.groupBy(key).agg(sorted_struct_list(fields, order).alias(name), *extra)
+    by_key = children.repartition(key)
+    return by_key.groupBy(key).agg(sorted_struct_list(fields, order).alias(name), *extra)
 
 
 def attach_children(

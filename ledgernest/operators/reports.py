@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgernest.functions.addresses import parsed_address_columns
+from ledgernest.functions.addresses import with_parsed_address
 from ledgernest.functions.aggregates import checked_sum
 from ledgernest.operators.address_parsing import PARSED_ADDRESSES_SQL
 from ledgernest.operators.quality import distinct_keys
@@ -36,11 +36,9 @@ def holder_totals(accounts: DataFrame) -> DataFrame:
 
 def valid_customer_addresses(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """Valid address rows of known customers: ``customerId, city, country``."""
-    parts = parsed_address_columns(F.col("address"))
-    valid = addresses.select(
-        "customerId", parts["city"].alias("city"), parts["country"].alias("country"), parts["valid"].alias("valid")
-    ).where(F.col("valid") & F.col("customerId").isNotNull())
-    return valid.join(distinct_keys(customers), on="customerId", how="left_semi").drop("valid")
+    parsed = with_parsed_address(addresses.where(F.col("customerId").isNotNull()))
+    valid = parsed.where(F.col("valid")).select("customerId", "city", "country")
+    return valid.join(distinct_keys(customers), on="customerId", how="left_semi")
 
 
 def customer_totals(customers: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Pipelines with substring key matching, the matching of the original design.
+"""Pipelines with substring key matching, for data keyed by embedded identifiers.
 
 In this mode a customer's arrays take every child row whose key *contains* the
 customer key, so ``IND57`` also receives the rows of ``IND570``, and a key with

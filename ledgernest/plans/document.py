@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgernest import schemas
-from ledgernest.functions.addresses import parsed_address_columns
+from ledgernest.functions.addresses import with_parsed_address
 from ledgernest.operators.address_parsing import PARSE_ADDRESSES_SQL, assert_addresses_valid
 from ledgernest.operators.nesting import ADDRESS_FIELDS, attach_children, collect_children
 from ledgernest.operators.stats import STAT_COLUMNS
@@ -27,13 +27,7 @@ DOCUMENT_BASE = ["customerId", "forename", "surname", "accounts"]
 def parsed_address_rows(addresses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parsed address rows (the six address fields) plus the raw columns ``keep``."""
     addresses = schemas.conform(addresses, schemas.RAW_ADDRESS)
-    parts = parsed_address_columns(F.col("address"))
-    return addresses.select(
-        "addressId",
-        "customerId",
-        *[parts[c].alias(c) for c in ["streetNumber", "street", "city", "country"]],
-        *(keep or []),
-    )
+    return with_parsed_address(addresses).select(*ADDRESS_FIELDS, *(keep or []))
 
 
 def address_arrays(addresses: DataFrame, order: list[str] | None = None) -> DataFrame:
