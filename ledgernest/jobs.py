@@ -330,9 +330,9 @@ def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Account summary built from the accepted customer and account CSV lines."""
-    return csv_pipeline.account_summary_from_csv(
-        tables.read_csv_lines(spark, folder), _csv_quarantine(spark, folder, "account_summary_csv")
-    )
+    root = job_folder(spark, "account_summary_csv", folder)
+    csv_folders = csv_pipeline.CsvFolders(parsed=f"{root}/parsed_lines", rejected=f"{root}/rejected_lines")
+    return csv_pipeline.account_summary_from_csv(tables.read_csv_lines(spark, folder), csv_folders)
 
 
 def publish_documents_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,9 +341,8 @@ def publish_documents_csv(spark: SparkSession, folder: str) -> DataFrame:
     folders = publish.PublishFolders(
         summary=f"{root}/summary", document=f"{root}/document", invalid_addresses=f"{root}/invalid_addresses"
     )
-    return csv_pipeline.publish_documents_from_csv(
-        tables.read_csv_lines(spark, folder), f"{root}/rejected_lines", folders
-    )
+    csv_folders = csv_pipeline.CsvFolders(parsed=f"{root}/parsed_lines", rejected=f"{root}/rejected_lines")
+    return csv_pipeline.publish_documents_from_csv(tables.read_csv_lines(spark, folder), csv_folders, folders)
 
 
 # --- substring key matching and stored-order arrays ------------------------------------
