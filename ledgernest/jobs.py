@@ -387,8 +387,12 @@ def customer_document_file_order(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams ---------------------------------------------------------------------------
 
 
+# Layout version of the streaming state; a new layout starts from fresh state folders.
+STREAM_STATE_VERSION = "v1"
+
+
 def _stream_folders(spark: SparkSession, folder: str, job: str, quarantine: bool = False):
-    root = job_folder(spark, job, folder)
+    root = job_folder(spark, f"{job}/{STREAM_STATE_VERSION}", folder)
     return incremental.StreamFolders(
         checkpoint=f"{root}/checkpoint",
         output=f"{root}/output",
@@ -432,3 +436,12 @@ def customer_document_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = _table_stream(spark, folder, tables.ADDRESS_TABLE, schemas.RAW_ADDRESS)
     incremental.start_customer_document(stored, stream, folders).awaitTermination()
     return read_parquet(spark, folders.output, schemas.CUSTOMER_DOCUMENT)
+
+
+def largest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty customer keys whose documents would hold the most nested elements."""
+    return reports.largest_documents(
+        tables.read_customers(spark, folder),
+        tables.read_accounts(spark, folder),
+        tables.read_addresses(spark, folder),
+    )

@@ -121,6 +121,41 @@ def heaviest_keys(accounts: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def largest_documents(customers: DataFrame, accounts: DataFrame, addresses: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` customer keys whose documents would hold the most nested elements.
+
+    Counts only, pre-aggregated per key on the map side, so it can run before
+    publishing to find the keys whose single document row would be largest
+    (the one part of the nesting that cannot be spread over tasks). Ties go to
+    the smaller key.
+    """
+    n_addresses = (
+        addresses.where(F.col("customerId").isNotNull())
+        .groupBy("customerId")
+        .agg(F.count(F.lit(1)).alias("n_addresses"))
+    )
+    counts = (
+        distinct_keys(customers)
+        .join(holder_totals(accounts).select("customerId", "n_accounts"), on="customerId", how="left")
+        .join(n_addresses, on="customerId", how="left")
+        .select(
+            "customerId",
+            F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"),
+            F.coalesce("n_addresses", F.lit(0)).alias("n_addresses"),
+        )
+        .withColumn("n_elements", F.col("n_accounts") + F.col("n_addresses"))
+    )
+    order = [F.col("n_elements").desc(), F.col("customerId").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        "customerId",
+        "n_accounts",
+        "n_addresses",
+        "n_elements",
+    )
+
+
 def balance_quantiles_approx(accounts: DataFrame, quantiles=DECILES, accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of the non-NULL balances, one row per ``q``.
 
@@ -199,3 +234,19 @@ FROM ({_HOLDER_TOTALS_SQL})
 ORDER BY rank
 LIMIT 20
 """
+
+# Reference result in DuckDB SQL: the twenty customers with the largest documents.
+LARGEST_DOCUMENTS_SQL = f"""
+WITH counts AS (
+    SELECT c.customerId, coalesce(a.n, 0) AS n_accounts, coalesce(d.n, 0) AS n_addresses
+    FROM (SELECT DISTINCT customerId FROM customer_data WHERE customerId IS NOT NULL) c
+    LEFT JOIN ({_HOLDER_TOTALS_SQL}) a ON c.customerId = a.customerId
+    LEFT JOIN (SELECT customerId, count(*) AS n FROM address_data
+               WHERE customerId IS NOT NULL GROUP BY customerId) d ON c.customerId = d.customerId
+)
+SELECT CAST(row_number() OVER (ORDER BY n_accounts + n_addresses DESC, customerId ASC) AS INTEGER) AS rank,
+       customerId, n_accounts, n_addresses, n_accounts + n_addresses AS n_elements
+FROM counts
+ORDER BY rank
+LIMIT 20
+"""
