@@ -2,18 +2,9 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
-SMALL = str(DATA_ROOT / "sf0.001")
-MEDIUM = str(DATA_ROOT / "sf0.01")
-# A small copy of the tables with NULLs, repeated rows and repeated keys.
-ODD = str(DATA_ROOT / "odd")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 
 from ledgernest import jobs
-from conftest import ODD, SMALL
+from paths import ODD, SMALL
 
 
 def test_approx_customers_within_five_percent(spark):

@@ -10,7 +10,7 @@ from ledgernest.plans.summary import account_summary
 from ledgernest.sources import tables
 from ledgernest.sources.parquet_io import read_parquet
 from ledgernest.streaming import incremental
-from conftest import ODD
+from paths import ODD
 
 
 def canon(df):
