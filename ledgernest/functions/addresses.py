@@ -34,34 +34,50 @@ def address_parts(address: Column) -> Column:
     return F.split(trimmed, SEPARATOR, -1)
 
 
+# One address part: any text without the separator (a comma is allowed when no space follows).
+_PART = r"[^,]*+(?:,(?! )[^,]*+)*+"
+# At least four parts once trailing empty parts are dropped: three separators, then
+# a remainder that is not only separators.
+_FOUR_PARTS = r"\A" + _PART + r", " + _PART + r", " + _PART + r", (?!(?:, )*+\z)"
+
 PARTS_COL = "_address_parts"
 _NUMBER_COL = "_street_number"
 _REASON_COL = "_address_reason"
 
 
+def address_reason(address: Column) -> Column:
+    """Why an address breaks the grammar (``null``, ``too_few_parts``, ``bad_number``), else NULL.
+
+    Decided on the raw text with one regular expression and a prefix, never
+    with the split, so a filter on validity that Spark pushes towards the scan
+    stays cheap.
+    """
+    first = F.substring_index(address, SEPARATOR, 1)
+    number_ok = first.rlike(_NUMBER) & first.try_cast("int").isNotNull()
+    return (
+        F.when(address.isNull(), F.lit(REASON_NULL))
+        .when(~address.rlike(_FOUR_PARTS), F.lit(REASON_TOO_FEW_PARTS))
+        .when(~number_ok, F.lit(REASON_BAD_NUMBER))
+    )
+
+
 def with_parsed_address(df: DataFrame, address: str = "address") -> DataFrame:
     """``df`` plus ``streetNumber, street, city, country, valid, reason``.
 
-    The split is computed once in its own projection and the verdict in the
-    next, because Spark does not share a subexpression between the branches of
-    a conditional: written as one projection the split would run once per
-    derived column. ``reason`` is NULL for a valid address; for an invalid one
-    the four parts are NULL.
+    The verdict comes from :func:`address_reason`; the split is computed once,
+    in its own projection, only to hand out the parts (Spark shares no
+    subexpression between the branches of a conditional, so inlining it would
+    split the text once per derived column). ``reason`` is NULL for a valid
+    address; for an invalid one the four parts are NULL.
     """
     parts = F.col(PARTS_COL)
-    first = F.get(parts, 0)
-    staged = df.withColumn(PARTS_COL, address_parts(F.col(address)))
-    staged = staged.withColumn(_NUMBER_COL, F.when(first.rlike(_NUMBER), first.try_cast("int")))
-    staged = staged.withColumn(
-        _REASON_COL,
-        F.when(F.col(address).isNull(), F.lit(REASON_NULL))
-        .when(F.size(parts) < 4, F.lit(REASON_TOO_FEW_PARTS))
-        .when(F.col(_NUMBER_COL).isNull(), F.lit(REASON_BAD_NUMBER)),
+    staged = df.withColumns(
+        {_REASON_COL: address_reason(F.col(address)), PARTS_COL: address_parts(F.col(address))}
     )
     valid = F.col(_REASON_COL).isNull()
     parsed = staged.withColumns(
         {
-            "streetNumber": F.when(valid, F.col(_NUMBER_COL)),
+            "streetNumber": F.when(valid, F.get(parts, 0).try_cast("int")),
             "street": F.when(valid, F.get(parts, 1)),
             "city": F.when(valid, F.get(parts, 2)),
             "country": F.when(valid, F.get(parts, 3)),
@@ -69,4 +85,4 @@ def with_parsed_address(df: DataFrame, address: str = "address") -> DataFrame:
             "reason": F.col(_REASON_COL),
         }
     )
-    return parsed.drop(PARTS_COL, _NUMBER_COL, _REASON_COL)
+    return parsed.drop(PARTS_COL, _REASON_COL)
