@@ -16,18 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def sorted_struct_list(fields: Sequence[str], order: Sequence[str] = ()) -> Column:
+def sorted_struct_list(
+    fields: Sequence[str], order: Sequence[str] = (), constant: Sequence[str] = ()
+) -> Column:
     """Aggregate: the group's rows as an array of ``struct(*fields)``.
 
     Elements are ordered by ``order`` then by the remaining ``fields`` in their
     given order, every key ascending with NULLs first. ``order`` may name
     columns that are not in ``fields`` (a stored position, say); they steer the
-    sort and are dropped from the elements.
+    sort and are dropped from the elements. ``constant`` names fields that are
+    equal within every group (the grouping key): their place in the sort does
+    not matter, so when they are the only fields out of order the elements are
+    sorted as they are, without rebuilding every element afterwards.
     """
     keys = list(order) + [f for f in fields if f not in order]
+
+    def without_constant(names):
+        return [n for n in names if n not in constant]
+
+    if without_constant(keys) == without_constant(fields):
+        return F.sort_array(F.collect_list(F.struct(*[F.col(f) for f in fields])))
     packed = F.sort_array(F.collect_list(F.struct(*[F.col(k) for k in keys])))
-    if keys == list(fields):
-        return packed
     return F.transform(packed, lambda x: F.struct(*[x[f].alias(f) for f in fields]))
 
 

@@ -388,7 +388,7 @@ def customer_document_file_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Layout version of the streaming state; a new layout starts from fresh state folders.
-STREAM_STATE_VERSION = "v1"
+STREAM_STATE_VERSION = "v2"
 
 
 def _stream_folders(spark: SparkSession, folder: str, job: str, quarantine: bool = False):

@@ -54,7 +54,7 @@ def collect_children(
     if not keep_null_key:
         children = children.where(F.col(key).isNotNull())
     by_key = children.repartition(key)
-    return by_key.groupBy(key).agg(sorted_struct_list(fields, order).alias(name), *extra)
+    return by_key.groupBy(key).agg(sorted_struct_list(fields, order, constant=[key]).alias(name), *extra)
 
 
 def attach_children(
