@@ -11,7 +11,6 @@ mode malformed rows are nested with NULL parts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgernest import schemas
 from ledgernest.functions.addresses import with_parsed_address
