@@ -68,7 +68,7 @@ def left_join_stats(customers: DataFrame, stats: DataFrame) -> DataFrame:
     customers without statistics get zeros. Customer columns are unchanged.
     """
     customers = schemas.conform(customers, schemas.CUSTOMER)
-    stats = stats.where(F.col("customerId").isNotNull())
+    stats = schemas.conform(stats, schemas.ACCOUNT_STATS).where(F.col("customerId").isNotNull())
     joined = customers.join(stats, on="customerId", how="left")
     joined = joined.select(*[F.col(c) for c in customers.columns], *STAT_COLUMNS)
     return fill_numeric_nulls(joined, STAT_COLUMNS)
