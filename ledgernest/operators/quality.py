@@ -207,3 +207,33 @@ FROM per_key p
 JOIN clean c ON {_UPPER_SQL.format(k="p.customerId")} = c.clean
 WHERE NOT EXISTS (SELECT 1 FROM customer_data x WHERE x.customerId = p.customerId)
 """
+
+
+def summary_violations_sql(summary_sql: str) -> str:
+    """DuckDB SQL listing the broken laws of the summary that ``summary_sql`` builds."""
+    out_of_order = (
+        "len(list_filter(range(1, len(accounts)), lambda i: "
+        "(accounts[i].accountId IS NOT NULL AND accounts[i + 1].accountId IS NULL) "
+        "OR accounts[i].accountId > accounts[i + 1].accountId "
+        "OR (accounts[i].accountId IS NOT DISTINCT FROM accounts[i + 1].accountId AND "
+        "((accounts[i].balance IS NOT NULL AND accounts[i + 1].balance IS NULL) "
+        "OR accounts[i].balance > accounts[i + 1].balance)))) > 0"
+    )
+    return f"""
+WITH s AS ({summary_sql})
+SELECT customerId, 'count' AS law FROM s
+WHERE accounts IS NOT NULL AND len(accounts) <> numberAccounts
+UNION ALL
+SELECT customerId, 'total' FROM s
+WHERE accounts IS NOT NULL
+  AND coalesce(list_sum(list_transform(accounts, lambda x: coalesce(x.balance, 0))), 0) <> totalBalance
+UNION ALL
+SELECT customerId, 'key' FROM s
+WHERE accounts IS NOT NULL
+  AND ((customerId IS NULL AND len(accounts) > 0)
+       OR len(list_filter(accounts, lambda x: x.customerId IS DISTINCT FROM customerId)) > 0)
+UNION ALL
+SELECT customerId, 'order' FROM s WHERE accounts IS NOT NULL AND {out_of_order}
+UNION ALL
+SELECT customerId, 'empty' FROM s WHERE accounts IS NULL
+"""

@@ -19,6 +19,7 @@ from ledgernest.operators.nesting import (
     collect_children,
     nest_join,
 )
+from ledgernest.operators.quality import summary_violations_sql
 from ledgernest.operators.stats import (
     STAT_COLUMNS,
     fill_numeric_nulls,
@@ -143,3 +144,6 @@ SELECT customerId,
 FROM account_data
 GROUP BY customerId
 """
+
+# Reference result in DuckDB SQL: the broken laws of the account summary (none when it is right).
+SUMMARY_INVARIANTS_SQL = summary_violations_sql(ACCOUNT_SUMMARY_SQL)
