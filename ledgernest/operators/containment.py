@@ -8,7 +8,8 @@ can only plan a nested loop over parents x children. Instead:
 1. take the distinct parent keys and the set of their lengths (one small job;
    the set is bounded by the longest key);
 2. for every distinct child key, generate its distinct substrings of exactly
-   those lengths -- at most ``len(key)`` per length, and only keys, not rows;
+   those lengths -- at most ``len(key)`` per length, and only keys, not rows
+   (plain generators; a repeated substring is kept at its first position);
 3. equi-join the substrings to the parent keys, giving all
    ``(parent key, child key)`` pairs;
 4. join the pairs back to the child rows on the child key.
@@ -35,16 +36,19 @@ CHILD_KEY = "child_key"
 MAX_LENGTHS = 256
 
 
-def _substrings(key: Column, lengths: Column) -> Column:
-    """Distinct substrings of ``key`` whose length is in the array ``lengths``."""
-    usable = F.filter(lengths, lambda n: n <= F.length(key))
-    per_length = F.transform(
-        usable,
-        lambda n: F.transform(
-            F.sequence(F.lit(1), F.length(key) - n + 1), lambda i: F.substring(key, i, n)
-        ),
-    )
-    return F.array_distinct(F.flatten(per_length))
+def _distinct_substrings(child_keys: DataFrame, lengths: Column) -> DataFrame:
+    """``(child_key, parent_key)``: each distinct substring of a key whose length is in ``lengths``.
+
+    Plain generators and a substring projection, all code-generated: one row per
+    usable length, then one row per start position. A substring is kept only at
+    its first occurrence in the key, so no shuffle is needed to de-duplicate.
+    """
+    child = F.col(CHILD_KEY)
+    n = F.col("_n")
+    per_length = child_keys.select(CHILD_KEY, F.explode(lengths).alias("_n")).where(n <= F.length(child))
+    starts = per_length.select(CHILD_KEY, "_n", F.explode(F.sequence(F.lit(1), F.length(child) - n + 1)).alias("_i"))
+    subs = starts.select(CHILD_KEY, "_i", F.substring(child, F.col("_i"), n).alias(PARENT_KEY))
+    return subs.where(F.position(F.col(PARENT_KEY), child) == F.col("_i")).select(CHILD_KEY, PARENT_KEY)
 
 
 def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "customerId") -> DataFrame:
@@ -55,12 +59,11 @@ def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "custo
     parent_keys = distinct_keys(parents, key).select(F.col(key).alias(PARENT_KEY))
     lengths = [r[0] for r in parent_keys.select(F.length(PARENT_KEY)).distinct().limit(MAX_LENGTHS + 1).collect()]
     child_keys = distinct_keys(children, key).select(F.col(key).alias(CHILD_KEY))
-    child = F.col(CHILD_KEY)
     if len(lengths) <= MAX_LENGTHS:
         wanted = F.array(*[F.lit(n) for n in sorted(lengths)]) if lengths else F.array().cast("array<int>")
     else:
-        wanted = F.sequence(F.lit(0), F.length(child))
-    subs = child_keys.select(CHILD_KEY, F.explode(_substrings(child, wanted)).alias(PARENT_KEY))
+        wanted = F.sequence(F.lit(0), F.length(F.col(CHILD_KEY)))
+    subs = _distinct_substrings(child_keys, wanted)
     return subs.join(broadcast_if_small(parent_keys), on=PARENT_KEY, how="inner").select(PARENT_KEY, CHILD_KEY)
 
 
