@@ -65,3 +65,27 @@ def test_overwrite_leaves_only_second_rows(spark, scratch):
     overwrite_parquet(df.where("balance > 5"), f"{scratch}/t")
     overwrite_parquet(df.where("balance > 5"), f"{scratch}/t")
     assert [r.accountId for r in spark.read.parquet(f"{scratch}/t").collect()] == ["A1"]
+
+
+def test_rerun_after_a_stop_between_writes(spark, scratch, monkeypatch):
+    from ledgernest.plans import publish
+
+    publish_documents(*frames(spark, BAD), folders(scratch), strict=False)
+    real_write = publish.overwrite_parquet
+    calls = []
+
+    def stop_after_summary(df, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise RuntimeError("stopped between writes")  # made-up failure for the test
+        real_write(df, path)
+
+    monkeypatch.setattr(publish, "overwrite_parquet", stop_after_summary)
+    with pytest.raises(RuntimeError):
+        publish_documents(*frames(spark, GOOD[:1]), folders(scratch), strict=False)
+    monkeypatch.setattr(publish, "overwrite_parquet", real_write)
+    rerun = publish_documents(*frames(spark, GOOD[:1]), folders(scratch), strict=False)
+    assert [a.addressId for r in rerun.collect() for a in r.address] == ["D1"]
+    summary = spark.read.parquet(f"{scratch}/summary")
+    assert sorted(r.customerId or "" for r in summary.collect()) == ["", "C1", "C2"]
+    assert spark.read.parquet(f"{scratch}/invalid").count() == 0
