@@ -263,6 +263,15 @@ def heaviest_keys(spark: SparkSession, folder: str) -> DataFrame:
     return reports.heaviest_keys(tables.read_accounts(spark, folder))
 
 
+def largest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty customer keys whose documents would hold the most nested elements."""
+    return reports.largest_documents(
+        tables.read_customers(spark, folder),
+        tables.read_accounts(spark, folder),
+        tables.read_addresses(spark, folder),
+    )
+
+
 def balance_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate deciles of all non-NULL balances."""
     return reports.balance_quantiles_approx(tables.read_accounts(spark, folder))
@@ -289,13 +298,15 @@ def approx_input_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- the CSV drop ----------------------------------------------------------------------
 
 
-def _csv_quarantine(spark: SparkSession, folder: str, job: str) -> str:
-    return job_folder(spark, job, folder) + "/rejected_lines"
+def _csv_folders(spark: SparkSession, folder: str, job: str) -> csv_pipeline.CsvFolders:
+    root = job_folder(spark, job, folder)
+    return csv_pipeline.CsvFolders(parsed=f"{root}/parsed_lines", rejected=f"{root}/rejected_lines")
 
 
 def _csv_scan(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     lines = tables.read_csv_lines(spark, folder)
-    return csv_lines.read_csv_kind(lines, kind, _csv_quarantine(spark, folder, f"csv_scan_{kind}"))
+    stored = csv_pipeline.stage_csv_lines(lines, [kind], _csv_folders(spark, folder, f"csv_scan_{kind}"))
+    return csv_lines.records_of_kind(stored, kind)
 
 
 def csv_scan_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,8 +341,7 @@ def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Account summary built from the accepted customer and account CSV lines."""
-    root = job_folder(spark, "account_summary_csv", folder)
-    csv_folders = csv_pipeline.CsvFolders(parsed=f"{root}/parsed_lines", rejected=f"{root}/rejected_lines")
+    csv_folders = _csv_folders(spark, folder, "account_summary_csv")
     return csv_pipeline.account_summary_from_csv(tables.read_csv_lines(spark, folder), csv_folders)
 
 
@@ -341,7 +351,7 @@ def publish_documents_csv(spark: SparkSession, folder: str) -> DataFrame:
     folders = publish.PublishFolders(
         summary=f"{root}/summary", document=f"{root}/document", invalid_addresses=f"{root}/invalid_addresses"
     )
-    csv_folders = csv_pipeline.CsvFolders(parsed=f"{root}/parsed_lines", rejected=f"{root}/rejected_lines")
+    csv_folders = _csv_folders(spark, folder, "publish_documents_csv")
     return csv_pipeline.publish_documents_from_csv(tables.read_csv_lines(spark, folder), csv_folders, folders)
 
 
@@ -437,11 +447,3 @@ def customer_document_stream(spark: SparkSession, folder: str) -> DataFrame:
     incremental.start_customer_document(stored, stream, folders).awaitTermination()
     return read_parquet(spark, folders.output, schemas.CUSTOMER_DOCUMENT)
 
-
-def largest_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The twenty customer keys whose documents would hold the most nested elements."""
-    return reports.largest_documents(
-        tables.read_customers(spark, folder),
-        tables.read_accounts(spark, folder),
-        tables.read_addresses(spark, folder),
-    )
