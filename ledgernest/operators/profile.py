@@ -3,8 +3,9 @@
 The exact profile unpivots every column into ``(column_name, value)`` pairs
 and counts them in two aggregation levels: the first collapses repeated
 values on the map side, the second counts rows, NULLs and distinct values
-per column. The approximate profile is one pass per table with HyperLogLog++
-sketches, cheap enough for the largest inputs.
+per column. The approximate profile has the same shape with one HyperLogLog++
+sketch per column instead of the first level, so no distinct value is ever
+shuffled: cheap enough for the largest inputs.
 """
 
 from __future__ import annotations
@@ -44,23 +45,24 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Exact ``n_rows`` and ``n_null``, estimated ``approx_distinct`` per column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(c).alias(f"_nn{i}"), F.approx_count_distinct(c, rsd).alias(f"_d{i}")]
-    row = df.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                (F.col("_rows") - F.col(f"_nn{i}")).alias("n_null"),
-                F.col(f"_d{i}").cast("double").alias("approx_distinct"),
-            )
-            for i, c in enumerate(df.columns)
-        ]
+    """Exact ``n_rows`` and ``n_null``, estimated ``approx_distinct`` per column.
+
+    One HyperLogLog++ sketch per column: the columns are unpivoted and grouped
+    by name, so each aggregation buffer holds a single sketch (several sketches
+    in one buffer make a very wide row that is slow to compile) and the map
+    side merges sketches before the shuffle.
+    """
+    per_column = _unpivot(df).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("value").alias("_non_null"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
     )
-    return row.select(F.col("_rows").alias("n_rows"), F.inline(per_column)).select(
-        F.lit(table_name).alias("table_name"), "column_name", "n_rows", "n_null", "approx_distinct"
+    return per_column.select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "n_rows",
+        (F.col("n_rows") - F.col("_non_null")).alias("n_null"),
+        "approx_distinct",
     )
 
 
