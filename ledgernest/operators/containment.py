@@ -5,8 +5,9 @@ In substring mode a child row belongs to every parent whose key it
 NULL matches nothing). Written as ``join(..., child.contains(parent))`` Spark
 can only plan a nested loop over parents x children. Instead:
 
-1. take the distinct parent keys and the set of their lengths (one small job;
-   the set is bounded by the longest key);
+1. take the distinct parent keys, counted per length (one small job; the
+   lengths are bounded by the longest key, and the count decides whether the
+   parent keys are broadcast);
 2. for every distinct child key, generate its distinct substrings of exactly
    those lengths -- at most ``len(key)`` per length, and only keys, not rows
    (plain generators; a repeated substring is kept at its first position);
@@ -25,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgernest.operators.joins import broadcast_if_small
+from ledgernest.operators.joins import broadcast_if_counted_small, broadcast_if_small
 from ledgernest.operators.nesting import collect_children
 from ledgernest.operators.quality import distinct_keys
 
@@ -57,14 +58,20 @@ def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "custo
     Both inputs only need the column ``key``; repeats and NULLs are ignored.
     """
     parent_keys = distinct_keys(parents, key).select(F.col(key).alias(PARENT_KEY))
-    lengths = [r[0] for r in parent_keys.select(F.length(PARENT_KEY)).distinct().limit(MAX_LENGTHS + 1).collect()]
+    # One small job: the number of parent keys of each length.
+    per_length = (
+        parent_keys.groupBy(F.length(PARENT_KEY).alias("n")).count().limit(MAX_LENGTHS + 1).collect()
+    )
     child_keys = distinct_keys(children, key).select(F.col(key).alias(CHILD_KEY))
-    if len(lengths) <= MAX_LENGTHS:
-        wanted = F.array(*[F.lit(n) for n in sorted(lengths)]) if lengths else F.array().cast("array<int>")
+    if len(per_length) <= MAX_LENGTHS:
+        lengths = sorted(r["n"] for r in per_length)
+        wanted = F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>")
+        parents_side = broadcast_if_counted_small(parent_keys, sum(r["count"] for r in per_length))
     else:
         wanted = F.sequence(F.lit(0), F.length(F.col(CHILD_KEY)))
+        parents_side = broadcast_if_small(parent_keys)
     subs = _distinct_substrings(child_keys, wanted)
-    return subs.join(broadcast_if_small(parent_keys), on=PARENT_KEY, how="inner").select(PARENT_KEY, CHILD_KEY)
+    return subs.join(parents_side, on=PARENT_KEY, how="inner").select(PARENT_KEY, CHILD_KEY)
 
 
 def contained_rows(parents: DataFrame, children: DataFrame, key: str = "customerId") -> DataFrame:

@@ -16,6 +16,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     that grows with the data is never shipped whole to every executor; beyond
     the bound the planner keeps its shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_if_counted_small(df, df.limit(max_rows + 1).count(), max_rows)
+
+
+def broadcast_if_counted_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its measured row count ``rows`` is within ``max_rows``."""
+    return F.broadcast(df) if rows <= max_rows else df
