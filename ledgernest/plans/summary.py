@@ -60,9 +60,9 @@ def account_summary(customers: DataFrame, accounts: DataFrame) -> DataFrame:
 def account_summary_file_order(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """As :func:`account_summary`, with each array in stored-file order.
 
-    ``accounts`` must carry the stored position columns of
-    :func:`ledgernest.sources.tables.with_stored_position`: elements are then
-    ordered by file name and row index, so late rows written at the end of a
+    ``accounts`` must carry the stored position columns (see
+    :func:`ledgernest.sources.tables.read_accounts_with_position`): elements are
+    then ordered by file and row index, so late rows written at the end of a
     file come last and repeated rows stay in their own places.
     """
     customers = schemas.conform(customers, schemas.CUSTOMER)

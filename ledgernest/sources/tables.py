@@ -8,10 +8,11 @@ column is reported before any job runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgernest import schemas
+from ledgernest.operators.joins import broadcast_if_counted_small
 
 CUSTOMER_TABLE = "customer_data"
 ACCOUNT_TABLE = "account_data"
@@ -21,8 +22,10 @@ CSV_LINES_TABLE = "csv_lines"
 # Hidden columns that carry a row's stored position (file, then row index).
 FILE_NAME_COL = "_file_name"
 FILE_PATH_COL = "_file_path"
+FILE_ORDER_COL = "_file_order"
 ROW_INDEX_COL = "_row_index"
-POSITION_COLS = [FILE_NAME_COL, FILE_PATH_COL, ROW_INDEX_COL]
+# Sort keys of stored order: the file's rank among the table's files, then the row's index in it.
+POSITION_COLS = [FILE_ORDER_COL, ROW_INDEX_COL]
 
 
 def table_path(folder: str, name: str) -> str:
@@ -55,8 +58,9 @@ def with_stored_position(df: DataFrame) -> DataFrame:
 
     ``df`` must be a file scan as returned by ``spark.read``; the position comes
     from the Parquet reader's ``_metadata`` column, so it is exact and needs no
-    shuffle or single-task numbering. Ordering by the three columns gives files
-    in ascending name order and rows in stored order within each file.
+    shuffle or single-task numbering. :func:`rank_files` turns the file columns
+    into a compact rank; ordering by rank and row index gives files in
+    ascending name order and rows in stored order within each file.
     """
     return df.select(
         "*",
@@ -66,11 +70,27 @@ def with_stored_position(df: DataFrame) -> DataFrame:
     )
 
 
+def rank_files(df: DataFrame) -> DataFrame:
+    """Replace a row's file name and path by the file's rank, ``_file_order``.
+
+    Files are ranked by name, then path, over the table's distinct files -- a
+    table of one row per file, broadcast behind a count check -- so sort keys
+    inside nested arrays are an int and a long instead of two long strings.
+    """
+    files = df.select(FILE_NAME_COL, FILE_PATH_COL).distinct()
+    # One row per file: ranking the whole file list in one task is bounded by the file count.
+    order = Window.orderBy(FILE_NAME_COL, FILE_PATH_COL)
+    ranked = files.select("*", F.row_number().over(order).alias(FILE_ORDER_COL))
+    ranked = broadcast_if_counted_small(ranked, ranked.count())
+    joined = df.join(ranked, on=[FILE_NAME_COL, FILE_PATH_COL], how="inner")
+    return joined.drop(FILE_NAME_COL, FILE_PATH_COL)
+
+
 def read_accounts_with_position(spark: SparkSession, folder: str) -> DataFrame:
     raw = with_stored_position(read_table(spark, folder, ACCOUNT_TABLE))
-    return schemas.conform(raw, schemas.ACCOUNT)
+    return rank_files(schemas.conform(raw, schemas.ACCOUNT))
 
 
 def read_addresses_with_position(spark: SparkSession, folder: str) -> DataFrame:
     raw = with_stored_position(read_table(spark, folder, ADDRESS_TABLE))
-    return schemas.conform(raw, schemas.RAW_ADDRESS)
+    return rank_files(schemas.conform(raw, schemas.RAW_ADDRESS))

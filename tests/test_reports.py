@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from ledgernest import jobs
 from paths import ODD, SMALL
@@ -73,3 +75,21 @@ def test_strict_jobs_fail_on_malformed_addresses(spark):
         jobs.customer_document(spark, SMALL)
     with pytest.raises(InvalidAddresses):
         jobs.publish_documents(spark, SMALL)
+
+
+def test_file_order_spans_files_in_name_order(spark, tmp_path):
+    from ledgernest.plans.summary import account_summary_file_order
+    from ledgernest.sources import tables
+
+    customers = spark.createDataFrame([("K1", "a", "b")], "customerId string, forename string, surname string")
+    # Files written so that name order differs from writing order and from key order.
+    parts = {"b.parquet": [("K1", "A1", 1), ("K1", "A0", 2)], "a.parquet": [("K1", "A9", 3)], "c.parquet": [("K1", "A5", 4)]}
+    folder = tmp_path / "account_data.parquet"
+    folder.mkdir()
+    for name, rows in parts.items():
+        columns = list(zip(*rows))
+        table = pa.table({"customerId": columns[0], "accountId": columns[1], "balance": pa.array(columns[2], pa.int64())})
+        pq.write_table(table, folder / name)
+    accounts = tables.read_accounts_with_position(spark, str(tmp_path))
+    row = account_summary_file_order(customers, accounts).first()
+    assert [a.accountId for a in row.accounts] == ["A9", "A1", "A0", "A5"]
