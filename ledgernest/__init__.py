@@ -10,7 +10,7 @@ by ``customerId``. ledgernest turns them into two nested outputs:
 
 Everything is expressed with DataFrame operations, so Catalyst plans it and the
 work is spread over the cluster: one grouped aggregation per child table and
-one left join per output, no per-customer jobs and no data on the driver.
+one left join per output, no per-customer jobs and no data gathered on the Spark driver.
 
 Subpackages:
 

@@ -64,7 +64,7 @@ def address_reason(address: Column) -> Column:
 def with_parsed_address(df: DataFrame, address: str = "address") -> DataFrame:
     """``df`` plus ``streetNumber, street, city, country, valid, reason``.
 
-    The verdict comes from :func:`address_reason`; the split is computed once,
+    Validity comes from :func:`address_reason`; the split is computed once,
     in its own projection, only to hand out the parts (Spark shares no
     subexpression between the branches of a conditional, so inlining it would
     split the text once per derived column). ``reason`` is NULL for a valid

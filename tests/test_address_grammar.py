@@ -1,4 +1,4 @@
-"""The address verdict equals a direct model of the grammar on generated text."""
+"""Address validity and parts equal a direct model of the grammar on generated text."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ TEXT = st.one_of(
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(TEXT, min_size=1, max_size=40))
-def test_verdict_matches_model(spark, texts):
+def test_parse_matches_model(spark, texts):
     rows = [(str(i), t) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "addressId string, address string")
     got = {r.addressId: r for r in with_parsed_address(df).collect()}
