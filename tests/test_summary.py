@@ -133,3 +133,14 @@ def test_plan_scans_accounts_once_without_python(customers, accounts, spark, tmp
     plan = account_summary(customers, spark.read.parquet(str(tmp_path / "a")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "Python" not in plan and "NestedLoop" not in plan
+
+
+def test_overflow_is_an_error_without_ansi_mode(spark, customers):
+    big = spark.createDataFrame([("C1", "A1", 2**63 - 1), ("C1", "A2", 1)], ACCOUNT_DDL)
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="64-bit"):
+            account_summary(customers, big).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
