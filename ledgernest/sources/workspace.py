@@ -10,6 +10,7 @@ lost executor never forces a recomputation from the raw inputs.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,11 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/ledgernest/{job}/{digest}"
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job``, for tables that only this run reads.
+
+    Two runs never share it, so a result stays readable after the job runs again.
+    """
+    return f"{checkpoint_root(spark)}/ledgernest/{job}/run-{uuid.uuid4().hex}"
