@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 from heapq import heapify, heappop, heappush
 
@@ -27,9 +27,9 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-NEWLINE_WORD = regex.compile(rf"\n?[^{SPACE}]+")
-# Remembered words per process; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 300_000
+PIECE = regex.compile(rf"\n?[^{SPACE}]+")
+# Results a process remembers at most: of pieces between spaces, and of words.
+REMEMBERED_PIECES, REMEMBERED_WORDS = 300_000, 600_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -39,6 +39,24 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Memory(dict):
+    """Results by key, computed when missing. The half not asked for lately is forgotten when it is full."""
+
+    def __init__(self, compute: Callable, most: int):
+        super().__init__()
+        self.compute, self.most, self.older = compute, most, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class _Unsplittable(Exception):
     """A text whose white space needs the full pattern."""
 
@@ -65,18 +83,22 @@ class BytePairCodec:
         for character, byte in to_byte.items():
             self._bytes[byte] = vocabulary[character]
         self._newline = np.array([self._bytes[10]], np.uint32).tobytes()
-        self._words = _WordMemory(self)
+        self._remembered_pieces = Memory(self._encode_piece, REMEMBERED_PIECES)
+        self._remembered_words = Memory(self._encode_word, REMEMBERED_WORDS)
 
     def merge_word(self, word: bytes) -> list[int]:
         """Token ids of one word, by repeatedly merging its best-ranked pair."""
         ids = [self._bytes[b] for b in word]
         end, rank_of, result = len(ids), self._ranks.get, self._results
+        shift = end.bit_length()
+        last = (1 << shift) - 1
         ranks = [rank_of(a << 32 | b, -1) for a, b in zip(ids, ids[1:])]
-        heap = [rank * end + i for i, rank in enumerate(ranks) if rank >= 0]
+        heap = [rank << shift | i for i, rank in enumerate(ranks) if rank >= 0]
         heapify(heap)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         while heap:
-            rank, i = divmod(heappop(heap), end)
+            entry = heappop(heap)
+            rank, i = entry >> shift, entry & last
             if ranks[i] != rank:
                 continue  # stale: a neighbour has changed since
             j = after[i]
@@ -89,29 +111,38 @@ class BytePairCodec:
                 ranks[j] = -1
                 ranks[i] = new = rank_of(merged << 32 | ids[k], -1)
                 if new >= 0:
-                    heappush(heap, new * end + i)
+                    heappush(heap, new << shift | i)
             h = before[i]
             if h >= 0:
                 ranks[h] = new = rank_of(ids[h] << 32 | merged, -1)
                 if new >= 0:
-                    heappush(heap, new * end + h)
+                    heappush(heap, new << shift | h)
         return [x for x in ids if x >= 0]
 
-    def _pieces(self, text: str) -> bytes:
-        return b"".join(array("I", self.merge_word(w.encode())).tobytes() for w in WORDS.findall(text))
+    def _encode_word(self, word: str) -> bytes:
+        return array("I", self.merge_word(word.encode())).tobytes()
+
+    def _encode_words(self, text: str) -> bytes:
+        return b"".join(map(self._remembered_words.__getitem__, WORDS.findall(text)))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """Packed ids of a piece that follows a space or brings its own line feed."""
+        if not PIECE.fullmatch(piece):
+            raise _Unsplittable
+        return self._encode_words(piece if piece[0] == "\n" else " " + piece)
 
     def _plain(self, text: str) -> bytes:
         """Packed ids of text without special tokens.
 
-        Where single spaces or line feeds part the words, each word is encoded
+        Where single spaces or line feeds part the pieces, each piece is encoded
         once and remembered; any other white space takes the full pattern.
         """
         if not text:
             return b""
         try:
-            return b"".join(map(self._words.__getitem__, ("\n" + text.replace("\n", " \n")).split(" ")))[4:]
+            return b"".join(map(self._remembered_pieces.__getitem__, ("\n" + text.replace("\n", " \n")).split(" ")))[4:]
         except _Unsplittable:
-            return self._pieces(text)
+            return self._encode_words(text)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``; strings of special tokens become their ids."""
@@ -140,22 +171,6 @@ class LibraryCodec(BytePairCodec):
         return [token.id for token in self._model.tokenize(word.decode("latin-1").translate(self._characters))]
 
 
-class _WordMemory(dict):
-    """Packed ids by word: a word follows a space, or brings its own line feed."""
-
-    def __init__(self, codec: BytePairCodec):
-        super().__init__()
-        self.codec = codec
-
-    def __missing__(self, word: str) -> bytes:
-        if not NEWLINE_WORD.fullmatch(word):
-            raise _Unsplittable
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids = self.codec._pieces(word if word[0] == "\n" else " " + word)
-        return ids
-
-
 @cache
 def codec(path: str, kind: type[BytePairCodec] = BytePairCodec) -> BytePairCodec:
     """This process's codec for the vocabulary file ``path``."""
@@ -186,7 +201,7 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
         own = codec(path)
-        ends, values = lists.offsets.to_pylist(), lists.values.to_pylist()
-        return pa.array([own.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+        ends, values = lists.offsets.to_pylist(), lists.values.to_numpy()
+        return pa.array([own.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return text_of(ids)
