@@ -177,10 +177,10 @@ def codec(path: str, kind: type[BytePairCodec] = BytePairCodec) -> BytePairCodec
     return kind(path)
 
 
-def packed_lists(parts: list[np.ndarray], kind: type = np.int32) -> pa.ListArray:
-    """One Arrow list per array."""
+def packed_lists(parts: list[np.ndarray]) -> pa.ListArray:
+    """One Arrow list of 32-bit ids per array."""
     ends = np.cumsum([0, *map(len, parts)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, kind), *parts]).astype(kind)))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.uint32), *parts]).view(np.int32)))
 
 
 def encode(text: Column, path: str) -> Column:
@@ -189,7 +189,7 @@ def encode(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         own = codec(path)
-        return packed_lists([own.encode(x) for x in texts.to_pylist()])
+        return packed_lists([own.encode(x.as_py()) for x in texts])
 
     # Marked so that the planner keeps one evaluation where several columns use the ids.
     return ids_of.asNondeterministic()(F.coalesce(text, F.lit("")))
@@ -201,7 +201,19 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
         own = codec(path)
-        ends, values = lists.offsets.to_pylist(), lists.values.to_numpy()
-        return pa.array([own.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+        return pa.array([own.decode(x.values.to_numpy(zero_copy_only=False).tolist()) for x in lists], pa.string())
 
     return text_of(ids)
+
+
+def round_trip(text: Column, path: str) -> Column:
+    """Struct of the token ids of ``text`` and the text decoded from them, both made by one Python worker."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both_of(texts: pa.Array) -> pa.Array:
+        own = codec(path)
+        ids = [own.encode(x.as_py()) for x in texts]
+        decoded = pa.array((own.decode(x.tolist()) for x in ids), pa.string(), size=len(ids))
+        return pa.StructArray.from_arrays([packed_lists(ids), decoded], ["ids", "decoded"])
+
+    return both_of.asNondeterministic()(F.coalesce(text, F.lit("")))

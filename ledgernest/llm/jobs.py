@@ -19,10 +19,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them, to compare tokenizers."""
     path = tokenizer_file(BYTE_VOCABULARY)
-    encoded = read_documents(spark, folder).select("doc_id", byte_pairs.encode(F.col("text"), path).alias("ids"))
+    encoded = read_documents(spark, folder).select("doc_id", byte_pairs.round_trip(F.col("text"), path).alias("tokens"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
