@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgernest.llm import byte_pairs
+from ledgernest.llm import byte_pairs, lengths, packing
 from ledgernest.llm.tokenizer_files import tokenizer_file
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -26,3 +26,14 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def context_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """What every possible context limit means for the documents: how many fit and how many tokens are lost."""
+    counted = lengths.token_count(F.col("text"), tokenizer_file(BYTE_VOCABULARY)).alias("n_tokens")
+    return lengths.length_histogram(read_documents(spark, folder).select(counted))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of training sequences of 2048 tokens."""
+    return packing.pack_documents(spark, read_documents(spark, folder), tokenizer_file(BYTE_VOCABULARY))
