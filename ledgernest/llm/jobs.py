@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgernest.llm import byte_pairs, lengths, packing
+from ledgernest.llm import byte_pairs, lengths, packing, token_files
 from ledgernest.llm.tokenizer_files import tokenizer_file
+from ledgernest.sources.workspace import run_folder
 
-BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +38,11 @@ def context_lengths(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
     return packing.pack_documents(spark, read_documents(spark, folder), tokenizer_file(BYTE_VOCABULARY))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' ids as compressed token files, read them back and show where each document lies."""
+    files = run_folder(spark, "stored_tokens")
+    token_files.write_token_files(spark, read_documents(spark, folder), tokenizer_file(WORD_VOCABULARY), files, end=2)
+    documents = token_files.read_token_files(spark, files)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
