@@ -10,6 +10,7 @@ so that each numpy step handles that many ids.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from zlib import crc32
@@ -28,7 +29,7 @@ from ledgernest.sources.workspace import run_folder
 
 SLOT_BITS = 20
 BLOCK_TOKENS, LANES = 1_000_000, 2048
-REMEMBERED_PIECES, REMEMBERED_WORDS = 300_000, 500_000
+REMEMBERED_PIECES, REMEMBERED_WORDS = 600_000, 1_000_000
 LOW = np.uint64(1 << 31)
 HALF = np.uint64(32)
 
@@ -48,7 +49,8 @@ class WordEndEncoder:
     the library's model; all others take the library's whole way.
     """
 
-    PLAIN = regex.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+    # Without "|", which special tokens hold.
+    PLAIN = regex.compile(r"[!-{}~À-ÖØ-öø-ÿ]+")
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
     def __init__(self, path: str):
@@ -57,18 +59,19 @@ class WordEndEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        if any("|" not in t.content for t in self._tokenizer.get_added_tokens_decoder().values()):
+            self.PLAIN = regex.compile(r"(?!)")
         self._characters = {byte: character for character, byte in byte_characters().items()}
         self._pieces = Memory(self._encode_piece, REMEMBERED_PIECES)
         self._words = Memory(self._encode_word, REMEMBERED_WORDS)
 
     def _encode_word(self, word: str) -> bytes:
         tokens = self._model.tokenize(word.encode().decode("latin-1").translate(self._characters))
-        return np.array([t.id for t in tokens], np.uint32).tobytes()
+        return array("I", [t.id for t in tokens]).tobytes()
 
     def _encode_piece(self, piece: bytes) -> bytes:
         text = piece.decode()
-        if self.PLAIN.fullmatch(text) and not any(s in text for s in self._special):
+        if self.PLAIN.fullmatch(text):
             return b"".join(map(self._words.__getitem__, self.WORDS.findall(text.lower())))
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
