@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import cache
 from heapq import heapify, heappop, heappush
 
@@ -21,6 +21,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgernest.llm.memory import Memory
+
 # White space as Unicode defines it.
 SPACE = r"\t-\r \x85\xa0  -     　"
 # How the vocabulary's authors split text before merging.
@@ -39,24 +41,6 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Memory(dict):
-    """Results by key, computed when missing. The half not asked for lately is forgotten when it is full."""
-
-    def __init__(self, compute: Callable, most: int):
-        super().__init__()
-        self.compute, self.most, self.older = compute, most, {}
-
-    def __missing__(self, key):
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if len(self) >= self.most // 2:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
-
-
 class _Unsplittable(Exception):
     """A text whose white space needs the full pattern."""
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgernest.llm import byte_pairs, lengths, packing, token_files
+from ledgernest.llm import byte_pairs, languages, lengths, packing, quality, token_files, toxicity
+from ledgernest.llm.sampling import fold
 from ledgernest.llm.tokenizer_files import tokenizer_file
 from ledgernest.sources.workspace import run_folder
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+# Scores from here on count as toxic.
+TOXIC_FROM = 0.3
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +50,26 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(spark, read_documents(spark, folder), tokenizer_file(WORD_VOCABULARY), files, end=2)
     documents = token_files.read_token_files(spark, files)
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word, line and symbol counts and whether it is kept after line-first cleaning."""
+    judged = read_documents(spark, folder).select("doc_id", quality.quality(F.col("text")).alias("quality"))
+    return judged.select("doc_id", "quality.*")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document's text, learnt from the labelled documents outside the held-out fold."""
+    documents = read_documents(spark, folder).withColumn("held_out", fold("doc_id", 4) == 2)
+    model = languages.train(documents.where("not held_out"), tokenizer_file(PIECE_VOCABULARY))
+    found = documents.select("doc_id", "held_out", languages.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from labels outside the held-out fold."""
+    documents = read_documents(spark, folder).select("doc_id", "text", (fold("doc_id", 4) == 2).alias("held_out"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", 4) != 2)
+    model = toxicity.train(documents.where("not held_out"), labels)
+    scored = documents.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

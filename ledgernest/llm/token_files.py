@@ -24,7 +24,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgernest.llm.byte_pairs import Memory, byte_characters
+from ledgernest.llm.byte_pairs import byte_characters
+from ledgernest.llm.memory import Memory
 from ledgernest.sources.workspace import run_folder
 
 SLOT_BITS = 20
