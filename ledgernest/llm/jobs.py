@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.llm import byte_pairs, languages, lengths, packing, quality, token_files, toxicity
+from ledgernest.llm.near_duplicates import Similarity, near_duplicates
 from ledgernest.llm.sampling import fold
 from ledgernest.llm.tokenizer_files import tokenizer_file
 from ledgernest.sources.workspace import run_folder
@@ -73,3 +74,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(documents.where("not held_out"), labels)
     scored = documents.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles, and which one of each is kept."""
+    return near_duplicates(spark, read_documents(spark, folder), Similarity(words=3, percent=85))
