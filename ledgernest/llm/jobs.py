@@ -9,6 +9,8 @@ from ledgernest.llm import byte_pairs, languages, lengths, packing, quality, tok
 from ledgernest.llm.near_duplicates import Similarity, near_duplicates
 from ledgernest.llm.sampling import fold
 from ledgernest.llm.tokenizer_files import tokenizer_file
+from ledgernest.llm.top_scores import top_scores
+from ledgernest.llm.word_model import log_probabilities
 from ledgernest.sources.workspace import run_folder
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -79,3 +81,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles, and which one of each is kept."""
     return near_duplicates(spark, read_documents(spark, folder), Similarity(words=3, percent=85))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best matches among all vectors for every vector whose id is divisible by 20."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return top_scores(spark, vectors, F.col("vec_id") % 20 == 0)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document's text is, learnt from the documents outside the held-out fold."""
+    return log_probabilities(spark, read_documents(spark, folder).withColumn("held_out", fold("doc_id", 5) == 1))
