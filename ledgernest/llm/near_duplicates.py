@@ -23,7 +23,9 @@ from ledgernest.llm.components import connected_components
 from ledgernest.llm.memory import Memory
 from ledgernest.sources.workspace import run_folder
 
-BANDS, ROWS = 32, 4
+# At the threshold a pair shares no band with a chance of about one in a hundred thousand or less;
+# documents that share only a passage seldom meet.
+BANDS, ROWS = 48, 7
 REMEMBERED_WORDS = 400_000
 # Shingles hashed at once, and documents compared with one central document at once.
 SHINGLES_AT_ONCE, COMPARED_AT_ONCE = 4096, 200
