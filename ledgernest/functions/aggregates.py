@@ -11,14 +11,15 @@ def checked_sum(column: Column | str, what: str = "sum") -> Column:
     """Exact 64-bit sum of the non-NULL values; NULL when there are none.
 
     A sum that leaves the signed 64-bit range raises an error instead of
-    wrapping, whatever the session's ANSI setting. It stays a declarative
+    wrapping, whatever the rows' order and the session's ANSI setting. It stays a declarative
     aggregate, so Spark still pre-aggregates it on the map side.
     """
     column = F.col(column) if isinstance(column, str) else column
-    total = F.try_sum(column)
-    overflow = total.isNull() & (F.count(column) > 0)
-    return F.when(overflow, F.raise_error(F.lit(f"{what} exceeds the 64-bit range"))).otherwise(
-        total
+    # Decimal partial sums have room to spare, so only the total itself can be too large.
+    total = F.sum(column.cast("decimal(19,0)"))
+    fits = total.between(F.lit(-(2**63)), F.lit(2**63 - 1))
+    return F.when(fits | total.isNull(), total.cast("bigint")).otherwise(
+        F.raise_error(F.lit(f"{what} exceeds the 64-bit range")).cast("bigint")
     )
 
 

@@ -4,8 +4,9 @@ Every job takes a ``SparkSession`` and the folder that holds the tables
 (``customer_data``, ``account_data``, ``address_data`` and ``csv_lines``, one
 Parquet dataset each) and returns a lazy DataFrame over the whole tables.
 Jobs that store intermediate or published tables put them under the
-session's shared checkpoint folder (see :mod:`ledgernest.sources.workspace`),
-in a folder fixed by the job and its input, so a rerun replaces it.
+session's shared checkpoint folder (see :mod:`ledgernest.sources.workspace`):
+intermediates in a folder of their own for every run, published outputs and
+stream state in one fixed by the job and its input.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from ledgernest.operators.nesting import attach_children
 from ledgernest.plans import contains, csv_pipeline, document, publish, summary
 from ledgernest.sources import csv_lines, tables
 from ledgernest.sources.parquet_io import read_parquet
-from ledgernest.sources.workspace import job_folder
+from ledgernest.sources.workspace import job_folder, run_folder
 from ledgernest.streaming import incremental
 
 
 def _stored_summary(spark: SparkSession, folder: str, job: str, built: DataFrame) -> DataFrame:
     """Store a freshly built summary for ``job`` and read it back."""
-    path = job_folder(spark, job, folder) + "/summary"
+    path = run_folder(spark, job) + "/summary"
     return publish.store_summary(built, path)
 
 
@@ -299,7 +300,7 @@ def approx_input_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _csv_folders(spark: SparkSession, folder: str, job: str) -> csv_pipeline.CsvFolders:
-    root = job_folder(spark, job, folder)
+    root = run_folder(spark, job)
     return csv_pipeline.CsvFolders(parsed=f"{root}/parsed_lines", rejected=f"{root}/rejected_lines")
 
 
@@ -398,7 +399,7 @@ def customer_document_file_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Layout version of the streaming state; a new layout starts from fresh state folders.
-STREAM_STATE_VERSION = "v2"
+STREAM_STATE_VERSION = "v3"
 
 
 def _stream_folders(spark: SparkSession, folder: str, job: str, quarantine: bool = False):
@@ -411,8 +412,9 @@ def _stream_folders(spark: SparkSession, folder: str, job: str, quarantine: bool
 
 
 def _table_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
-    # The glob matches the table whether it is stored as one file or as a folder.
-    return incremental.read_stream(spark, tables.table_path(folder, table) + "*", schema)
+    # A pattern that only the exact name meets, because a stream takes a single file only by pattern.
+    path = tables.table_path(folder, table)
+    return incremental.read_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def account_stats_stream(spark: SparkSession, folder: str) -> DataFrame:

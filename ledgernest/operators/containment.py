@@ -26,15 +26,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgernest.operators.joins import broadcast_if_counted_small, broadcast_if_small
+from ledgernest.operators.joins import broadcast_if_small
 from ledgernest.operators.nesting import collect_children
 from ledgernest.operators.quality import distinct_keys
 
 PARENT_KEY = "parent_key"
 CHILD_KEY = "child_key"
 
-# With more distinct parent-key lengths than this, every substring length is used.
-MAX_LENGTHS = 256
+# Rows of one child key are dealt over this many tasks when they meet their parents.
+SPREAD = 16
 
 
 def _distinct_substrings(child_keys: DataFrame, lengths: Column) -> DataFrame:
@@ -58,18 +58,11 @@ def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "custo
     Both inputs only need the column ``key``; repeats and NULLs are ignored.
     """
     parent_keys = distinct_keys(parents, key).select(F.col(key).alias(PARENT_KEY))
-    # One small job: the number of parent keys of each length.
-    per_length = (
-        parent_keys.groupBy(F.length(PARENT_KEY).alias("n")).count().limit(MAX_LENGTHS + 1).collect()
-    )
     child_keys = distinct_keys(children, key).select(F.col(key).alias(CHILD_KEY))
-    if len(per_length) <= MAX_LENGTHS:
-        lengths = sorted(r["n"] for r in per_length)
-        wanted = F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>")
-        parents_side = broadcast_if_counted_small(parent_keys, sum(r["count"] for r in per_length))
-    else:
-        wanted = F.sequence(F.lit(0), F.length(F.col(CHILD_KEY)))
-        parents_side = broadcast_if_small(parent_keys)
+    # Only substrings as long as some parent key can match; there are no more lengths than the longest key has.
+    lengths = sorted(r["n"] for r in parent_keys.select(F.length(PARENT_KEY).alias("n")).distinct().collect())
+    wanted = F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>")
+    parents_side = broadcast_if_small(parent_keys)
     subs = _distinct_substrings(child_keys, wanted)
     return subs.join(parents_side, on=PARENT_KEY, how="inner").select(PARENT_KEY, CHILD_KEY)
 
@@ -77,7 +70,11 @@ def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "custo
 def contained_rows(parents: DataFrame, children: DataFrame, key: str = "customerId") -> DataFrame:
     """Every child row once per parent key it contains, with ``parent_key`` added."""
     pairs = containment_pairs(parents, children, key)
-    return children.join(pairs, children[key] == pairs[CHILD_KEY], "inner").drop(CHILD_KEY)
+    spread = F.pmod(F.xxhash64(*children.columns), F.lit(SPREAD)).cast("int")
+    dealt = children.withColumn("_part", spread)
+    pairs = pairs.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    met = dealt.join(pairs, (dealt[key] == pairs[CHILD_KEY]) & (dealt["_part"] == pairs["_part"]), "inner")
+    return met.select(*(dealt[c] for c in children.columns), PARENT_KEY)
 
 
 def nest_contains(

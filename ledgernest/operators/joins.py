@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
+# Largest measured size of a side that is broadcast to every executor.
+BROADCAST_MAX_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when its rows, written out as text, take at most ``max_bytes``.
 
-    The row count is measured with one job before the hint is given, so a side
-    that grows with the data is never shipped whole to every executor; beyond
-    the bound the planner keeps its shuffled join.
+    One job measures them before the hint is given, so a side that grows with
+    the data is never shipped whole to every executor; beyond the bound the
+    planner keeps its shuffled join.
     """
-    return broadcast_if_counted_small(df, df.limit(max_rows + 1).count(), max_rows)
-
-
-def broadcast_if_counted_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its measured row count ``rows`` is within ``max_rows``."""
-    return F.broadcast(df) if rows <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -25,7 +25,8 @@ def distinct_keys(df: DataFrame, key: str = "customerId") -> DataFrame:
 
 def orphan_rows(children: DataFrame, parents: DataFrame, key: str = "customerId") -> DataFrame:
     """Child rows whose key is NULL or equals no parent key exactly."""
-    kept = children.join(distinct_keys(parents, key), on=key, how="left_anti")
+    # Repeats don't matter here, and without a distinct the planner can split a hot key.
+    kept = children.join(parents.select(key), on=key, how="left_anti")
     return kept.select(*children.columns)
 
 
@@ -80,8 +81,10 @@ def near_miss_keys(customers: DataFrame, accounts: DataFrame, addresses: DataFra
         .unionByName(addresses.select("customerId", F.lit("address_data").alias("source")))
         .where(F.col("customerId").isNotNull())
     )
-    # At most three sources per key, so the set stays tiny whatever the key's row count.
-    per_key = tagged.groupBy("customerId").agg(F.array_sort(F.collect_set("source")).alias("sources"))
+    tables = ["account_data", "address_data", "customer_data"]
+    held = tagged.groupBy("customerId").agg(*(F.max(F.col("source") == t).alias(t) for t in tables))
+    names = F.array(*(F.when(F.col(t), F.lit(t)) for t in tables))
+    per_key = held.select("customerId", F.filter(names, lambda x: x.isNotNull()).alias("sources"))
     exact = distinct_keys(customers)
     candidates = per_key.join(exact, on="customerId", how="left_anti")
     clean_customers = exact.groupBy(normal_key(F.col("customerId")).alias("_clean")).agg(
@@ -106,7 +109,9 @@ def summary_violations(summary: DataFrame) -> DataFrame:
     accounts = F.col("accounts")
     present = accounts.isNotNull()
     nested_total = F.aggregate(
-        accounts, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x["balance"], F.lit(0))
+        accounts,
+        F.lit(0).cast("decimal(38,0)"),
+        lambda acc, x: (acc + F.coalesce(x["balance"], F.lit(0))).cast("decimal(38,0)"),
     )
     sort_view = F.transform(
         accounts, lambda x: F.struct(x["accountId"].alias("a"), x["balance"].alias("b"))

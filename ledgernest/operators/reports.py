@@ -38,7 +38,7 @@ def valid_customer_addresses(customers: DataFrame, addresses: DataFrame) -> Data
     """Valid address rows of known customers: ``customerId, city, country``."""
     parsed = with_parsed_address(addresses.where(F.col("customerId").isNotNull()))
     valid = parsed.where(F.col("valid")).select("customerId", "city", "country")
-    return valid.join(distinct_keys(customers), on="customerId", how="left_semi")
+    return valid.join(customers.select("customerId"), on="customerId", how="left_semi")
 
 
 def customer_totals(customers: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -51,8 +51,7 @@ def publish_documents(
     Strict: every address row is checked before the first write, and a
     malformed one raises without touching any folder. Lenient: malformed
     addresses are nested with NULL parts and, when ``folders`` names an
-    ``invalid_addresses`` folder, also stored there as they arrived, with the
-    reason. Returns the stored document, read back.
+    ``invalid_addresses`` folder, also stored there as they arrived. Returns the stored document, read back.
     """
     spark = customers.sparkSession
     if strict:
@@ -61,5 +60,6 @@ def publish_documents(
     document = customer_document(stored, addresses, strict=False, keep_stats=keep_stats)
     overwrite_parquet(document, folders.document)
     if folders.invalid_addresses is not None:
-        overwrite_parquet(invalid_addresses(addresses), folders.invalid_addresses)
+        quarantined = invalid_addresses(addresses).select("addressId", "customerId", "address")
+        overwrite_parquet(quarantined, folders.invalid_addresses)
     return read_parquet(spark, folders.document)

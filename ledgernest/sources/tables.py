@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgernest import schemas
-from ledgernest.operators.joins import broadcast_if_counted_small
+from ledgernest.operators.joins import broadcast_if_small
 
 CUSTOMER_TABLE = "customer_data"
 ACCOUNT_TABLE = "account_data"
@@ -74,14 +74,14 @@ def rank_files(df: DataFrame) -> DataFrame:
     """Replace a row's file name and path by the file's rank, ``_file_order``.
 
     Files are ranked by name, then path, over the table's distinct files -- a
-    table of one row per file, broadcast behind a count check -- so sort keys
+    table of one row per file, broadcast behind a size check -- so sort keys
     inside nested arrays are an int and a long instead of two long strings.
     """
     files = df.select(FILE_NAME_COL, FILE_PATH_COL).distinct()
     # One row per file: ranking the whole file list in one task is bounded by the file count.
     order = Window.orderBy(FILE_NAME_COL, FILE_PATH_COL)
     ranked = files.select("*", F.row_number().over(order).alias(FILE_ORDER_COL))
-    ranked = broadcast_if_counted_small(ranked, ranked.count())
+    ranked = broadcast_if_small(ranked)
     joined = df.join(ranked, on=[FILE_NAME_COL, FILE_PATH_COL], how="inner")
     return joined.drop(FILE_NAME_COL, FILE_PATH_COL)
 

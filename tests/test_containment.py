@@ -56,13 +56,3 @@ def test_no_nested_loop_join(frames):
     parents, children = frames
     plan = account_summary_contains(parents, children)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
-
-
-def test_pairs_with_every_length_equal_brute_force(frames, monkeypatch):
-    from ledgernest.operators import containment
-
-    # With a bound of one length, the join generates substrings of every length instead.
-    monkeypatch.setattr(containment, "MAX_LENGTHS", 1)
-    parents, children = frames
-    got = {(r.parent_key, r.child_key) for r in containment.containment_pairs(parents, children).collect()}
-    assert got == brute_force_pairs()

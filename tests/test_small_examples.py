@@ -13,10 +13,10 @@ ACCOUNT_DDL = "customerId string, accountId string, balance bigint"
 
 def test_statistics_of_two_holders(spark):
     accounts = spark.createDataFrame(
-        [("K1", "A1", 686), ("K2", "A2", 589), ("K1", "A3", 194)], ACCOUNT_DDL
+        [("K7", "B4", -40), ("K5", "B1", 12), ("K5", "B2", 3), ("K7", "B3", 90), ("K5", "B9", 0)], ACCOUNT_DDL
     )
     got = {r.customerId: (r.numberAccounts, r.totalBalance, r.averageBalance) for r in account_stats(accounts).collect()}
-    assert got == {"K1": (2, 880, 440.0), "K2": (1, 589, 589.0)}
+    assert got == {"K5": (3, 15, 5.0), "K7": (2, 50, 25.0)}
 
 
 def test_keys_with_one_zero_and_two_children(spark):

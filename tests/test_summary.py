@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,10 +33,10 @@ def customers(spark):
 @pytest.fixture(scope="module")
 def accounts(spark):
     rows = [
-        ("C1", "A2", 686),
-        ("C1", "A1", 194),
-        ("C1", "A1", 194),  # replayed row
-        ("C10", "A3", 589),
+        ("C1", "A2", 31),
+        ("C1", "A1", -8),
+        ("C1", "A1", -8),  # replayed row
+        ("C10", "A3", 2500),
         ("C9", "A4", 5),  # orphan
         (None, "A5", 7),
         ("C3", "A6", None),
@@ -55,8 +57,8 @@ def test_summary_rows(customers, accounts):
     rows = by_key(account_summary(customers, accounts).collect())
     assert len(rows["C1"]) == 2 and rows["C1"][0] == rows["C1"][1]
     c1 = rows["C1"][0]
-    assert [(a.accountId, a.balance) for a in c1.accounts] == [("A1", 194), ("A1", 194), ("A2", 686)]
-    assert (c1.numberAccounts, c1.totalBalance, c1.averageBalance) == (3, 1074, 358.0)
+    assert [(a.accountId, a.balance) for a in c1.accounts] == [("A1", -8), ("A1", -8), ("A2", 31)]
+    assert (c1.numberAccounts, c1.totalBalance, c1.averageBalance) == (3, 15, 5.0)
     c3 = rows["C3"][0]
     assert [(a.accountId, a.balance) for a in c3.accounts] == [(None, 10), ("A6", None)]
     assert (c3.numberAccounts, c3.totalBalance, c3.averageBalance) == (2, 10, 10.0)
@@ -112,6 +114,22 @@ def test_overflow_is_an_error(spark, customers):
         account_summary(customers, big).collect()
 
 
+@pytest.mark.parametrize("order", list(permutations([2**63 - 1, 1, -10])))
+def test_a_sum_that_fits_is_exact_in_any_order(spark, order):
+    rows = spark.createDataFrame([("C1", f"A{i}", x) for i, x in enumerate(order)], ACCOUNT_DDL).coalesce(1)
+    assert account_stats(rows).first().totalBalance == 2**63 - 10
+
+
+def test_each_law_is_reported(spark):
+    # Summary rows made up to break one law each.
+    good, late = ("C1", "A1", 5), ("C1", "A0", 2)
+    rows = [("C1", [good], 1, 6), ("C1", [("C2", "A1", 5)], 1, 5), ("C1", [good, late], 2, 7)]
+    table = spark.createDataFrame(
+        rows, "customerId string, accounts array<struct<customerId:string,accountId:string,balance:bigint>>, numberAccounts long, totalBalance long"
+    )
+    assert sorted(r.law for r in summary_violations(table).collect()) == ["key", "order", "total"]
+
+
 def test_int_balance_is_widened(spark, customers):
     narrow = spark.createDataFrame([("C1", "A1", 5)], "customerId string, accountId string, balance int")
     row = [r for r in account_summary(customers, narrow).collect() if r.customerId == "C1"][0]
