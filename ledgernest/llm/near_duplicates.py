@@ -4,8 +4,9 @@ Documents with the same set of shingles form one class, and only one document
 of each class is compared. Many universal hash minima are cut into bands;
 documents that agree on a band share a bucket. In each bucket all members are
 compared with its most central one, the one that shares most buckets with others.
-What is then still apart within a bucket is compared pair by pair, so no link is
-lost and no bucket is spread into all its pairs.
+Members that are then still apart are compared in blocks, first by their minima,
+then by their full sets, so no link is lost, no pair is written out, and a text
+travels once for each block it meets.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ from ledgernest.sources.workspace import run_folder
 # documents that share only a passage seldom meet.
 BANDS, ROWS = 48, 7
 REMEMBERED_WORDS = 400_000
-# Shingles hashed at once, and documents compared with one central document at once.
-SHINGLES_AT_ONCE, COMPARED_AT_ONCE = 4096, 200
-# Pairs whose minima agree less than this below the threshold are no candidates: over six standard errors.
-MARGIN = 0.25
+SHINGLES_AT_ONCE = 4096
+# Documents compared at once with as many others.
+BLOCK = 100
+# Pairs whose minima agree less than this below the threshold are no candidates: over five standard errors.
+MARGIN = 0.12
 
 SIGNED = "struct<n_shingles: long, set_key: binary, bands: array<long>, minima: binary>"
 
@@ -73,14 +75,20 @@ def shingles(text: str, words: int) -> np.ndarray:
 
 
 def minima(found: np.ndarray) -> np.ndarray:
-    """The smallest value of each universal hash over a set."""
+    """The last byte of each universal hash's smallest value over a set."""
     factors, shifts = _universal()
     least = np.full(len(factors), np.iinfo(np.uint64).max)
     for at in range(0, len(found), SHINGLES_AT_ONCE):
         hashed = found[at : at + SHINGLES_AT_ONCE, None] * factors
         hashed += shifts
         np.minimum(least, hashed.min(axis=0), out=least)
-    return least >> np.uint64(32)
+    return (least >> np.uint64(32)).astype(np.uint8)
+
+
+def buckets(least: np.ndarray) -> np.ndarray:
+    """One number for each band: its minima and, as its last byte, its position."""
+    bands = np.column_stack([least.reshape(BANDS, ROWS), np.arange(BANDS, dtype=np.uint8)])
+    return bands.view("<i8").ravel()
 
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
@@ -95,9 +103,8 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                 rows.append({"n_shingles": 0, "set_key": None, "bands": None, "minima": None})
                 continue
             least = minima(found)
-            bands = [xxhash.xxh3_64_intdigest(x.tobytes(), seed=i) - (1 << 63) for i, x in enumerate(least.reshape(BANDS, ROWS))]
             key = xxhash.xxh3_128_digest(found.tobytes())
-            rows.append({"n_shingles": len(found), "set_key": key, "bands": bands, "minima": least.astype(np.uint8).tobytes()})
+            rows.append({"n_shingles": len(found), "set_key": key, "bands": buckets(least), "minima": least.tobytes()})
         kinds = {"n_shingles": pa.int64(), "set_key": pa.binary(), "bands": pa.list_(pa.int64()), "minima": pa.binary()}
         return pa.StructArray.from_arrays([pa.array([r[n] for r in rows], k) for n, k in kinds.items()], list(kinds))
 
@@ -105,29 +112,61 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", column.alias("signed")).select("doc_id", "signed.*")
 
 
+def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` of all their members."""
+    if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
+        return False
+    both = np.sort(np.concatenate([one, other]), kind="stable")
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _links(found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({name: pa.array([pair[i] for pair in found], pa.int64()) for i, name in enumerate("ab")})
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough.
+    """Those of ``pairs`` (a, b, block_a, block_b) whose full sets are similar enough; a task compares two blocks."""
+    needed = pairs.select(F.col("block_a").alias("x"), F.col("block_b").alias("y"), F.explode(F.array("a", "b")).alias("doc_id"))
+
+    def confirm(keys: tuple, group: pa.Table, documents: pa.Table) -> pa.Table:
+        sets = {doc: shingles(text.as_py(), similarity.words) for doc, text in zip(documents["doc_id"].to_pylist(), documents["text"])}
+        compared = zip(group["a"].to_pylist(), group["b"].to_pylist())
+        return _links([(a, b) for a, b in compared if similar(sets[a], sets[b], similarity.percent)])
+
+    located = needed.distinct().join(texts.select("doc_id", "text"), "doc_id").groupBy("x", "y")
+    return pairs.groupBy("block_a", "block_b").cogroup(located).applyInArrow(confirm, "a long, b long")
 
-    Each task gets one document b and a bounded number of documents a, however
-    many b has.
-    """
-    groups = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("parts"))
-    dealt = pairs.join(groups, "b").select("b", "a", F.pmod(F.xxhash64("a"), "parts").alias("part"))
-    needed = dealt.union(dealt.select("b", F.col("b").alias("a"), "part").distinct())
-
-    def similar(group: pa.Table) -> pa.Table:
-        central = group["b"][0].as_py()
-        sets = {doc: shingles(text.as_py(), similarity.words) for doc, text in zip(group["a"].to_pylist(), group["text"])}
-        own, linked = sets.pop(central), []
-        for doc, other in sets.items():
-            if 100 * min(len(own), len(other)) < similarity.percent * max(len(own), len(other)):
-                continue
-            shared = len(own) + len(other) - len(np.union1d(own, other))
-            if 100 * shared >= similarity.percent * (len(own) + len(other) - shared):
-                linked.append(doc)
-        return pa.table({"a": pa.array(linked, pa.int64()), "b": pa.array([central] * len(linked), pa.int64())})
 
-    return needed.join(texts, "a").groupBy("b", "part").applyInArrow(similar, "a long, b long")
+def links_across(placed: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (a, b) between different components that meet in a bucket.
+
+    ``placed`` holds bucket and block, ``documents`` doc_id, block, component, n_shingles, minima and text. Blocks
+    that meet in a bucket are compared whole in one task: first all minima, then the full sets of likely pairs.
+    Only links leave the task.
+    """
+    least_agreed = (similarity.percent / 100 - MARGIN) * BANDS * ROWS
+    places = placed.select("bucket", F.col("block").alias("x")).distinct()
+    meetings = places.join(places.withColumnRenamed("x", "y"), "bucket").where("x <= y").select("x", "y").distinct()
+    sides = meetings.select("x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+
+    def compare(keys: tuple, group: pa.Table) -> pa.Table:
+        x, y = (key.as_py() for key in keys)
+        doc, block, component, size = (group[c].to_numpy() for c in ("doc_id", "block", "component", "n_shingles"))
+        minima = np.frombuffer(b"".join(group["minima"].to_pylist()), np.uint8).reshape(len(doc), -1)
+        full = cache(lambda i: shingles(group["text"][i].as_py(), similarity.words))
+        right, found = np.flatnonzero(block == y), []
+        for i in np.flatnonzero(block == x).tolist():
+            apart = component[right] != component[i]
+            if x == y:
+                apart &= doc[right] > doc[i]
+            others = right[apart]
+            likely = others[np.count_nonzero(minima[others] == minima[i], axis=1) >= least_agreed]
+            close = 100 * np.minimum(size[likely], size[i]) >= similarity.percent * np.maximum(size[likely], size[i])
+            found += [(doc[i], doc[j]) for j in likely[close].tolist() if similar(full(i), full(j), similarity.percent)]
+        return _links(found)
+
+    return sides.join(documents, "block").groupBy("x", "y").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -146,37 +185,36 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: Simil
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members.join(crowded, "bucket").write.parquet(f"{root}/members")
     members = spark.read.parquet(f"{root}/members")
-    central = members.groupBy("doc_id").agg(F.sum("size").alias("shared"))
-    members = members.join(central, "doc_id").select("bucket", "doc_id", "shared")
 
-    candidates = central.select(F.col("doc_id").alias("a"))
-    documents.select(F.col("doc_id").alias("a"), "text").join(candidates, "a").write.option("compression", "zstd").parquet(f"{root}/texts")
+    # Documents whose largest bucket is the same are compared in the same blocks.
+    largest = F.max(F.struct("size", "bucket"))["bucket"]
+    crowds = members.groupBy("doc_id").agg(F.sum("size").alias("shared"), largest.alias("crowd"))
+    parts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    block = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), "parts"))
+    crowds = crowds.join(parts, "crowd").select("doc_id", "shared", block.alias("block"))
+    texts = documents.select("doc_id", "text").join(crowds, "doc_id")
+    texts.write.option("compression", "zstd").parquet(f"{root}/texts")
     texts = spark.read.parquet(f"{root}/texts")
-    rank = F.struct("shared", (-F.col("doc_id")).alias("low"))
-    heads = members.groupBy("bucket").agg(F.max(rank).alias("head")).select("bucket", (-F.col("head.low")).alias("b"))
-    pairs = members.join(heads, "bucket").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    members = members.join(texts.select("doc_id", "shared", "block"), "doc_id")
+
+    rank = F.struct("shared", (-F.col("doc_id")).alias("low"), "block")
+    heads = members.groupBy("bucket").agg(F.max(rank).alias("head"))
+    heads = heads.select("bucket", (-F.col("head.low")).alias("b"), F.col("head.block").alias("block_b"))
+    pairs = members.join(heads, "bucket").where("doc_id != b")
+    pairs = pairs.select(F.col("doc_id").alias("a"), "b", F.col("block").alias("block_a"), "block_b").distinct()
     confirmed(pairs, texts, similarity).write.parquet(f"{root}/links")
     links = spark.read.parquet(f"{root}/links")
     found = connected_components(spark, links)
 
-    # What shares a bucket but no component yet, other than the pairs compared already.
+    # What shares a bucket but no component yet.
     placed = members.join(found, F.col("doc_id") == F.col("node"), "left")
-    placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    placed = placed.select("bucket", "doc_id", "block", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    placed = placed.join(mixed.select("bucket"), "bucket").join(signed.select("doc_id", "minima", "n_shingles"), "doc_id")
-    left = placed.select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "minima", "n_shingles")))
-    right = placed.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "minima", "n_shingles")))
-    sizes = 100 * F.least("n_shingles_a", "n_shingles_b") >= similarity.percent * F.greatest("n_shingles_a", "n_shingles_b")
-    apart = left.join(right, "bucket").where((F.col("component_a") < F.col("component_b")) & sizes)
-
-    @F.arrow_udf("boolean")
-    def agree(a: pa.Array, b: pa.Array) -> pa.Array:
-        same = [np.frombuffer(x.as_py(), np.uint8) == np.frombuffer(y.as_py(), np.uint8) for x, y in zip(a, b)]
-        return pa.array([bool(x.mean() >= similarity.percent / 100 - MARGIN) for x in same], pa.bool_())
-
-    distinct = apart.dropDuplicates(["doc_id_a", "doc_id_b"]).where(agree("minima_a", "minima_b"))
-    rest = distinct.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).join(pairs, ["a", "b"], "left_anti")
-    confirmed(rest, texts, similarity).write.parquet(f"{root}/more_links")
+    placed.join(mixed.select("bucket"), "bucket").write.parquet(f"{root}/placed")
+    placed = spark.read.parquet(f"{root}/placed")
+    apart = placed.select("doc_id", "block", "component").distinct()
+    apart = apart.join(signed.select("doc_id", "minima", "n_shingles"), "doc_id").join(texts.select("doc_id", "text"), "doc_id")
+    links_across(placed, apart, similarity).write.parquet(f"{root}/more_links")
     more = spark.read.parquet(f"{root}/more_links")
     if not more.isEmpty():
         found = connected_components(spark, found.union(more))
