@@ -414,6 +414,8 @@ def _stream_folders(spark: SparkSession, folder: str, job: str, quarantine: bool
 def _table_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
     # A pattern that only the exact name meets, because a stream takes a single file only by pattern.
     path = tables.table_path(folder, table)
+    # The stream takes its schema as given and would fill a missing column with NULL, so the stored one is checked.
+    schemas.conform(spark.read.parquet(path), schema)
     return incremental.read_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 

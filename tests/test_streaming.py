@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ledgernest import schemas
+import pytest
+
+from ledgernest import jobs, schemas
 from ledgernest.operators.address_parsing import invalid_addresses, parse_addresses
 from ledgernest.operators.stats import account_stats
 from ledgernest.plans.document import customer_document
@@ -76,3 +78,9 @@ def test_address_streams_survive_restart(spark, scratch):
     assert canon(invalid) == canon(invalid_addresses(addresses))
     expected = customer_document(summary, addresses, strict=False)
     assert canon(read_parquet(spark, doc_dirs.output)) == canon(expected)
+
+
+def test_a_stream_refuses_a_table_without_a_needed_column(spark, scratch):
+    tables.read_accounts(spark, ODD).drop("balance").write.parquet(f"{scratch}/account_data.parquet")
+    with pytest.raises(schemas.SchemaMismatch, match="balance"):
+        jobs.account_stats_stream(spark, scratch)
