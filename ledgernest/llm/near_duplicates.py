@@ -169,6 +169,20 @@ def links_across(placed: DataFrame, documents: DataFrame, similarity: Similarity
     return sides.join(documents, "block").groupBy("x", "y").applyInArrow(compare, "a long, b long")
 
 
+def _blocks(heads: DataFrame) -> DataFrame:
+    """doc_id and block, from the heads of every document's buckets.
+
+    A document follows the most central of its heads, and that one's own, so
+    that documents of one kind meet in few blocks. A large following is cut.
+    """
+    first = heads.groupBy("doc_id").agg((-F.max("head")["low"]).alias("leader"))
+    second = first.select(F.col("doc_id").alias("leader"), F.col("leader").alias("crowd"))
+    crowds = first.join(second, "leader").select("doc_id", "crowd")
+    parts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    block = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), "parts"))
+    return crowds.join(parts, "crowd").select("doc_id", block.alias("block"))
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every document's ``n_shingles``, ``component_id`` (the smallest doc_id it is linked to, directly or not) and ``kept``.
 
@@ -186,22 +200,21 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: Simil
     members.join(crowded, "bucket").write.parquet(f"{root}/members")
     members = spark.read.parquet(f"{root}/members")
 
-    # Documents whose largest bucket is the same are compared in the same blocks.
-    largest = F.max(F.struct("size", "bucket"))["bucket"]
-    crowds = members.groupBy("doc_id").agg(F.sum("size").alias("shared"), largest.alias("crowd"))
-    parts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    block = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), "parts"))
-    crowds = crowds.join(parts, "crowd").select("doc_id", "shared", block.alias("block"))
-    texts = documents.select("doc_id", "text").join(crowds, "doc_id")
+    shared = members.groupBy("doc_id").agg(F.sum("size").alias("shared"))
+    ranked = members.select("doc_id", "bucket").join(shared, "doc_id")
+    heads = ranked.groupBy("bucket").agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("low"))).alias("head"))
+    ranked.join(heads, "bucket").select("doc_id", "head").distinct().write.parquet(f"{root}/heads")
+    heads = spark.read.parquet(f"{root}/heads")
+
+    blocks = _blocks(heads)
+    texts = documents.select("doc_id", "text").join(blocks, "doc_id")
     texts.write.option("compression", "zstd").parquet(f"{root}/texts")
     texts = spark.read.parquet(f"{root}/texts")
-    members = members.join(texts.select("doc_id", "shared", "block"), "doc_id")
-
-    rank = F.struct("shared", (-F.col("doc_id")).alias("low"), "block")
-    heads = members.groupBy("bucket").agg(F.max(rank).alias("head"))
-    heads = heads.select("bucket", (-F.col("head.low")).alias("b"), F.col("head.block").alias("block_b"))
-    pairs = members.join(heads, "bucket").where("doc_id != b")
-    pairs = pairs.select(F.col("doc_id").alias("a"), "b", F.col("block").alias("block_a"), "block_b").distinct()
+    blocks = texts.select("doc_id", "block")
+    members = members.join(blocks, "doc_id")
+    pairs = heads.select(F.col("doc_id").alias("a"), (-F.col("head.low")).alias("b")).where("a != b")
+    for side in "ab":
+        pairs = pairs.join(blocks.toDF(side, f"block_{side}"), side)
     confirmed(pairs, texts, similarity).write.parquet(f"{root}/links")
     links = spark.read.parquet(f"{root}/links")
     found = connected_components(spark, links)
