@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgernest import schemas
-from ledgernest.operators import address_parsing, profile, quality, reports, selection, stats
+from ledgernest.operators import address_parsing, pieces, profile, quality, reports, selection, stats
 from ledgernest.operators.nesting import attach_children
 from ledgernest.plans import contains, csv_pipeline, document, publish, summary
 from ledgernest.sources import csv_lines, tables
@@ -62,6 +62,11 @@ def collect_children(spark: SparkSession, folder: str) -> DataFrame:
     return summary.account_arrays(tables.read_accounts(spark, folder))
 
 
+def account_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every holder's accounts in numbered pieces of bounded size, for holders too large for one row."""
+    return pieces.account_pieces(spark, tables.read_accounts(spark, folder))
+
+
 def fill_numeric_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Account rows with NULL balances replaced by 0."""
     return stats.fill_numeric_nulls(tables.read_accounts(spark, folder))
