@@ -8,6 +8,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgernest.llm.byte_pairs import LibraryCodec, codec
+from ledgernest.sources.workspace import run_folder
 
 # Lengths summed together first, so that no window holds more than this many rows.
 LENGTHS_PER_BIN = 64
@@ -33,7 +34,10 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     every document is cut at this length, ``lost_tokens`` what the cut removes.
     No documents give no rows.
     """
-    counted = lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    # Stored, as it is read twice and the texts should be encoded once.
+    folder = run_folder(lengths.sparkSession, "length_histogram")
+    lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")).write.parquet(folder)
+    counted = lengths.sparkSession.read.parquet(folder)
     counted = counted.withColumn("bin", F.floor(F.col("n_tokens") / LENGTHS_PER_BIN))
     bins = counted.groupBy("bin").agg(
         F.sum("documents").alias("d"), F.sum(F.col("documents") * F.col("n_tokens")).alias("t")
