@@ -15,8 +15,8 @@ MARKS = re.compile(r"[^\w\s]")
 SEPARATORS = re.compile(r"[|>»›•·]")
 # Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(
-    "accept cookies|all rights reserved|click here|cookie policy|enable javascript|log in|lorem ipsum|"
-    "powered by|privacy policy|read more|share on|sign in|sign up|skip to content|subscribe to|terms of (?:service|use)"
+    r"\b(?:accept cookies|all rights reserved|click here|cookie policy|enable javascript|log in|lorem ipsum|"
+    r"powered by|privacy policy|read more|share on|sign in|sign up|skip to content|subscribe to|terms of (?:service|use))\b"
 )
 # A document loses too much when more than this share of its characters is in removed lines.
 MOST_LOST = 0.3
@@ -109,7 +109,7 @@ def clean_text(text: Column) -> Column:
     def cleaned(texts: pa.Array) -> pa.Array:
         return pa.array([None if x is None else good_lines(x) for x in texts.to_pylist()], pa.string())
 
-    return cleaned(text)
+    return cleaned.asNondeterministic()(text)
 
 
 def good_lines(text: str) -> str:
