@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-MARKS = re.compile(r"[^\w\s]")
+# Punctuation and symbols, but not the vowel signs of scripts that write them as marks of their own.
+MARKS = regex.compile(r"(?!_)[\p{P}\p{S}]")
 SEPARATORS = re.compile(r"[|>»›•·]")
 # Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(

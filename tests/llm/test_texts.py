@@ -40,6 +40,17 @@ def test_quality_counts_and_verdicts(spark):
     assert quality.repeated_words(b"a b c d a b c e".split()) == 6
 
 
+def test_prose_with_vowel_signs_is_kept():
+    # Plain sentences written for this test, in Hindi and Tamil.
+    hindi = ["यह किताब हमारे गाँव के पुराने स्कूल की कहानी सुनाती है।", "बच्चे सुबह नदी के किनारे खेलते हैं और गीत गाते हैं।"]
+    hindi += ["शिक्षक उन्हें पेड़ों, पक्षियों और तारों के बारे में बताते हैं।", "शाम को सब लोग मिलकर खाना बनाते और खाते हैं।"]
+    hindi += ["बारिश के दिनों में रास्ते कीचड़ से भर जाते हैं।"]
+    measured = quality.measure("\n".join(hindi))
+    assert measured["kept"] and measured["lost_chars"] == 0
+    assert not quality.line_fails("நான் இன்று பள்ளிக்குச் சென்றேன்.")
+    assert quality.line_fails("यह !!! है ??? ...")
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     rows = [(i, made_up_text(rng, lang, 40), lang) for i, lang in enumerate(["xx", "yy"] * 20)]
