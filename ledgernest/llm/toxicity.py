@@ -25,9 +25,9 @@ WORDS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
 # Toxic and unlabelled training documents at most, about; whole texts.
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 2_500, 5_000
-# A feature must be in this share and number of toxic documents, this many times commoner there
-# than in unlabelled text, and by this many standard errors.
-LEAST_SHARE, LEAST_DOCUMENTS, LEAST_LIFT, LEAST_ERRORS = 0.03, 4, 3.0, 5.0
+# A feature must be in this number of toxic documents, this many times commoner there than in
+# unlabelled text, and by this many standard errors; see also :func:`surprise`.
+LEAST_DOCUMENTS, LEAST_LIFT, LEAST_ERRORS = 4, 3.0, 5.0
 STEPS, RATE, SHRINK = 400, 0.1, 1e-3
 REMEMBERED_WORDS = 400_000
 
@@ -45,20 +45,37 @@ def document_features(text: str) -> np.ndarray:
     return np.fromiter(found, np.int64, len(found))
 
 
-def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Weights, the last one the bias, that minimise the non-negative corrected risk by Adam steps."""
-    toxic, unlabelled = (np.column_stack([x, np.ones(len(x), x.dtype)]) for x in (toxic, unlabelled))
-    weights = np.zeros(toxic.shape[1])
+def surprise(toxic: np.ndarray, unlabelled: np.ndarray, n_toxic: int, n_unlabelled: int) -> np.ndarray:
+    """For numbers of documents with a feature, of so many: -log of the most that chance gives a split as uneven.
+
+    Standard errors say too little about rare features, of which there are
+    many. This bound (Chernoff's) holds for any number, so the markers of a
+    rare language or kind of abuse are told from words that are merely rare.
+    """
+    rate = (toxic + unlabelled) / (n_toxic + n_unlabelled)
+    sides = (toxic, n_toxic * rate), (unlabelled, n_unlabelled * rate)
+    return sum(found * np.log(np.maximum(found, 1) / expected) for found, expected in sides)
+
+
+def fit(owner: np.ndarray, column: np.ndarray, size: int, toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """Weights, the last one the bias, that minimise the non-negative corrected risk by Adam steps.
+
+    Document ``owner[i]`` holds feature ``column[i]`` of ``size`` features.
+    """
+    weights = np.zeros(size + 1)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        p, u = (1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) for x in (toxic, unlabelled))
+        total = np.bincount(owner, weights[column], len(toxic)) + weights[-1]
+        each = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+        p, u = each[toxic], each[unlabelled]
         # Logistic loss: -log(p) for label 1, -log(1 - p) for label 0.
         clean_risk = -np.log1p(-u).mean() + prior * np.log1p(-p).mean()
-        clean_slope = u @ unlabelled / len(u) - prior * (p @ toxic) / len(p)
+        pull = unlabelled * each / len(u) - prior * toxic * each / len(p)
         if clean_risk >= 0:
-            slope = clean_slope - prior * ((1 - p) @ toxic) / len(p)
+            pull -= prior * toxic * (1 - each) / len(p)
         else:
-            slope = -clean_slope  # overfitted: step back
+            pull = -pull  # overfitted: step back
+        slope = np.append(np.bincount(column, pull[owner], size), pull.sum())
         slope[:-1] += SHRINK * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -117,16 +134,17 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     if not toxic.any() or not unlabelled.any():
         return ToxicityModel(np.empty(0, np.int64), np.array([-30.0]))
     features, places = np.unique(values, return_inverse=True)
-    in_toxic = np.bincount(places[toxic[owner]], minlength=len(features)) / toxic.sum()
-    in_unlabelled = np.bincount(places[unlabelled[owner]], minlength=len(features)) / unlabelled.sum()
+    n_toxic, n_unlabelled = (np.bincount(places[x[owner]], minlength=len(features)) for x in (toxic, unlabelled))
+    in_toxic, in_unlabelled = n_toxic / toxic.sum(), n_unlabelled / unlabelled.sum()
     error = np.sqrt(np.maximum(in_unlabelled, 1 / unlabelled.sum()) / toxic.sum())
-    used = (in_toxic >= LEAST_SHARE) & (in_toxic * toxic.sum() >= LEAST_DOCUMENTS) & (in_toxic >= LEAST_LIFT * in_unlabelled)
+    used = (n_toxic >= LEAST_DOCUMENTS) & (in_toxic >= LEAST_LIFT * in_unlabelled)
     used &= in_toxic - in_unlabelled >= LEAST_ERRORS * error
+    # Chance alone lets less than one feature of all pass this.
+    used &= surprise(n_toxic, n_unlabelled, toxic.sum(), unlabelled.sum()) > np.log(len(features))
     column = np.cumsum(used) - 1
-    table = np.zeros((len(found), int(used.sum())), np.float32)
     chosen = used[places]
-    table[owner[chosen], column[places[chosen]]] = 1
-    return ToxicityModel(features[used], fit(table[toxic], table[unlabelled], prior))
+    weights = fit(owner[chosen], column[places[chosen]], int(used.sum()), toxic, unlabelled, prior)
+    return ToxicityModel(features[used], weights)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

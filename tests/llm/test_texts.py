@@ -81,6 +81,15 @@ def test_toxicity_is_learnt_from_positive_labels(spark):
     assert untaught.score("zorgle") < 1e-6
 
 
+def test_toxicity_of_a_rare_language_is_learnt(spark):
+    rng = random.Random(7)
+    # "zorgle" and "vrunkel" are insults made up for this test; 12 of 600 toxic documents are in the second language.
+    kinds = [("yy", " vrunkel")] * 12 + [("xx", " zorgle")] * 588 + [("yy", "")] * 100 + [("xx", "")] * 5300
+    table = spark.createDataFrame([(i, made_up_text(rng, x, 12) + insult) for i, (x, insult) in enumerate(kinds)], "doc_id long, text string")
+    model = toxicity.train(table, spark.createDataFrame([(i, int(i < 600)) for i in range(6000)], "doc_id long, toxic int"))
+    assert model.score("fle vrunkel gro") >= 0.3 and model.score("ba zorgle do") >= 0.3 and model.score("fle gro ba do") < 0.3
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(4)
     texts = [None, "", "one two", "One  two", "one"]
