@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from math import log
 
@@ -26,6 +26,9 @@ WORDS = re.compile(r"[^\W\d_]+")
 # Training documents taken of each language, about; whole texts.
 SAMPLE = 100
 ROUNDS = 3
+# Documents of each language that show how well its own texts fit, about. A text may lie this many times
+# as far below their median as their lowest hundredth does.
+RANGE_SAMPLE, RANGE = 400, 2.0
 # What a piece counts beside its expected occurrences, and a letter outside the vocabulary.
 PRIOR, UNKNOWN = 0.01, 1e-7
 REMEMBERED_WORDS = 400_000
@@ -55,11 +58,15 @@ def arcs(word: str, index: dict[str, int], longest: int) -> list[tuple[int, int,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Piece probabilities per language: one row per piece, the last for unknown letters."""
+    """Piece probabilities per language: one row per piece, the last for unknown letters.
+
+    A text whose fit is below its language's ``lowest_fits``, if given, is in none of the languages.
+    """
 
     languages: list[str]
     pieces: list[str]
     probabilities: np.ndarray
+    lowest_fits: tuple[float, ...] = ()
 
     @cached_property
     def _index(self) -> dict[str, int]:
@@ -96,14 +103,25 @@ class LanguageModel:
             scores.append(log(forward[-1]) + scale)
         return scores
 
+    def _totals(self, words: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self._remembered.__getitem__, words))).reshape(len(words), -1).sum(axis=0)
+
+    def fit(self, text: str, lang: str) -> float | None:
+        """Mean log probability per letter of ``text`` in ``lang``; None for text without letters or an unknown language."""
+        words = WORDS.findall(text.lower())
+        if not words or lang not in self.languages:
+            return None
+        return float(self._totals(words)[self.languages.index(lang)]) / sum(map(len, words))
+
     def identify(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for text without letters."""
+        """The likeliest language and its probability; ``und`` and 0 for text without letters or in no known language."""
         words = WORDS.findall(text.lower())
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        each = np.frombuffer(b"".join(map(self._remembered.__getitem__, words))).reshape(len(words), -1)
-        total = each.sum(axis=0)
+        total = self._totals(words)
         best = int(np.argmax(total))
+        if self.lowest_fits and total[best] < self.lowest_fits[best] * sum(map(len, words)):
+            return UNDETERMINED, 0.0
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
@@ -128,23 +146,48 @@ def piece_probabilities(words: Counter, pieces: list[str]) -> np.ndarray:
     return np.array(chances)
 
 
+def _labelled(documents: DataFrame, sample: int) -> DataFrame:
+    """About ``sample`` labelled documents of each language, picked evenly by ``doc_id``."""
+    labelled = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    shares = labelled.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share"))
+    return labelled.join(F.broadcast(shares), "lang").where(chance("doc_id") < F.col("share"))  # one row per language
+
+
 def train(documents: DataFrame, path: str, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of labelled ``documents``; rows with a null in either teach nothing.
 
     About ``sample`` whole documents of each language are brought to the
     driver, picked evenly by ``doc_id``.
     """
-    labelled = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    shares = labelled.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share"))
-    picked = labelled.join(F.broadcast(shares), "lang").where(chance("doc_id") < F.col("share"))  # one row per language
     words: dict[str, Counter] = {}
-    for lang, text in picked.select("lang", "text").toLocalIterator():
+    for lang, text in _labelled(documents, sample).select("lang", "text").toLocalIterator():
         words.setdefault(lang, Counter()).update(WORDS.findall(text.lower()))
     pieces, languages = letter_pieces(path), sorted(words)
     columns = [piece_probabilities(words[lang], pieces) for lang in languages]
     return LanguageModel(languages, pieces, np.column_stack(columns) if columns else np.zeros((len(pieces) + 1, 0)))
 
 
+def bounded(documents: DataFrame, model: LanguageModel) -> LanguageModel:
+    """``model`` with the lowest fits learnt from labelled ``documents``, so that it also knows text in none of its languages.
+
+    Most of them should be others than those that the model was trained on,
+    which fit it better. A few wrong labels do not move the limits.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(model)  # as large as the vocabulary times the languages
+
+    @F.arrow_udf("double")
+    def fitted(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        return pa.array([shared.value.fit(x.as_py(), y.as_py()) for x, y in zip(texts, langs)], pa.float64())
+
+    fits = _labelled(documents, RANGE_SAMPLE).select("lang", fitted("text", "lang").alias("fit"))
+    found = {r.lang: r.at for r in fits.groupBy("lang").agg(F.percentile("fit", F.array(F.lit(0.01), F.lit(0.5))).alias("at")).collect()}
+    lowest = []
+    for lang in model.languages:
+        low, middle = found.get(lang) or (float("-inf"), 0.0)
+        lowest.append(middle - RANGE * (middle - low))
+    return replace(model, lowest_fits=tuple(lowest))
+
+
 def identify(text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang`` and ``score``; null text and text without letters are ``und`` with score 0."""
     shared = SparkSession.active().sparkContext.broadcast(model)  # as large as the vocabulary times the languages
