@@ -24,24 +24,32 @@ from ledgernest.sources.workspace import run_folder
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
 
 
-def exact_fill(gap: int, free: np.ndarray) -> tuple[int, ...]:
-    """One, two or three available lengths that add up to ``gap``, larger ones first; () if there are none."""
-    if free[gap]:
+def exact_fill(gap: int, left: np.ndarray) -> tuple[int, ...]:
+    """One, two or three lengths that add up to ``gap``, larger ones first; () if there are none.
+
+    Each is taken at most as often as it is ``left``.
+    """
+    if left[gap]:
         return (gap,)
-    pair = _pair(gap, free)
+    pair = _pair(gap, left)
     if pair:
         return pair
-    for first in np.flatnonzero(free[: gap - 1])[::-1].tolist():
+    for first in np.flatnonzero(left[: gap - 1])[::-1].tolist():
         if 3 * first < gap:
             break
-        pair = _pair(gap - first, free)
+        rest = left.copy()
+        rest[first] -= 1
+        pair = _pair(gap - first, rest)
         if pair and pair[0] <= first:
             return (first, *pair)
     return ()
 
 
-def _pair(total: int, free: np.ndarray) -> tuple[int, ...]:
-    fits = np.flatnonzero(free[1:total] & free[total - 1 : 0 : -1])
+def _pair(total: int, left: np.ndarray) -> tuple[int, ...]:
+    free = (left[1:total] > 0) & (left[total - 1 : 0 : -1] > 0)
+    if total % 2 == 0:
+        free[total // 2 - 1] = left[total // 2] > 1
+    fits = np.flatnonzero(free)
     return (int(fits[-1]) + 1, total - int(fits[-1]) - 1) if len(fits) else ()
 
 
@@ -65,10 +73,10 @@ def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[tuple[int, .
 
     for longest in range(size, 0, -1):
         while left[longest]:
-            free = left > 0
-            free[longest] = left[longest] > 1
-            fill = exact_fill(size - longest, free) if longest < size else ()
-            if longest < size and (not fill or any(left[x] < n for x, n in Counter((longest, *fill)).items())):
+            rest = left.copy()
+            rest[longest] -= 1
+            fill = exact_fill(size - longest, rest) if longest < size else ()
+            if longest < size and not fill:
                 break
             consume((longest, *fill))
     while left.any():
