@@ -1,13 +1,15 @@
-"""A two-word language model of the whole corpus, spread over the cluster as Elias-Fano tries.
-
-The vocabulary and the word pairs grow with the corpus, so neither is ever held
-in one place. Documents are packed into blocks. Each block asks for the counts
-of its distinct words, then for its distinct word pairs, and every answer comes
-from the task that gathered that share of the counts from all blocks.
-
-A pair's probability is smoothed towards its second word's:
-(pairs + WEIGHT * p(word)) / (contexts + WEIGHT). The trie stores the part that
-the pairs add, pairs / (contexts + WEIGHT), quantised to 16 bits.
+"""A three-word language model of the whole corpus, spread over the cluster as Elias-Fano tries.
+
+The vocabulary, the word pairs and the triples grow with the corpus, so none is
+ever held in one place. Documents are packed into blocks. Each block asks for the
+counts of its distinct words, then pairs, then triples, and every answer comes
+from the task that gathered that share of the counts from all blocks. Triples
+that start with a pair of this block alone are counted where they are.
+
+A word's probability after its context is smoothed towards that after the
+context without its first word: (found + WEIGHT * p(shorter)) / (contexts + WEIGHT).
+A trie stores the part that the longer context adds, found / (contexts + WEIGHT),
+quantised to 16 bits.
 """
 
 from __future__ import annotations
@@ -25,13 +27,14 @@ from ledgernest.llm.packed_numbers import EliasFano, mapped, pack, unpack
 from ledgernest.sources.workspace import run_folder
 
 WEIGHT = 1000
-# Code 0 stands for an unseen pair; the others lie evenly on a logarithmic scale down to e**-LOWEST.
+# Code 0 stands for what was not seen; the others lie evenly on a logarithmic scale down to e**-LOWEST.
 CODES, LOWEST = 65535, 45.0
 BLOCK_TOKENS, TOKENS_PER_SHARE = 1_000_000, 4_000_000
 END = 0
 
 BLOCKS = "block long, n_tokens long, doc_ids binary, lengths binary, held_out binary, hashes binary, tokens binary"
-ANSWERS = "block long, kind int, share int, ids binary, counts binary"
+# Kind 0 answers for words, 1 for pairs, 2 for triples: ids has word numbers or codes.
+ANSWERS = "block long, kind int, share int, ids binary, counts binary, numbers binary"
 
 
 class _LocalWords(dict):
@@ -40,15 +43,15 @@ class _LocalWords(dict):
         return number
 
 
-class PairTrie:
-    """Word pairs by context: contexts, pointers to their successors, and the successors' codes.
+class Trie:
+    """Words by context, one level: contexts, pointers to their successors, and the successors' codes.
 
     Successors are stored relative to their context: each range starts above the
     last value of the range before it, which keeps the whole level ascending.
     """
 
     def __init__(self, contexts: np.ndarray, words: np.ndarray, codes: np.ndarray):
-        """From pairs in ascending order, each once."""
+        """From contexts and words in ascending order, each pair of them once."""
         starts = np.flatnonzero(np.diff(contexts, prepend=-1))
         ends = np.append(starts[1:], len(words))
         tops = np.cumsum(words[ends - 1] + 1) if len(starts) else starts
@@ -59,16 +62,16 @@ class PairTrie:
         self.codes = mapped(codes)
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The code of each pair, 0 where there is none."""
-        codes = np.zeros(len(words), np.int64)
+        """The place of each word after its context, -1 where there is none."""
+        found = np.full(len(words), -1)
         nodes, known = self.contexts.successor(contexts)
         nodes, asked = nodes[known], np.flatnonzero(known)
         starts, ends = self.pointers.take(nodes), self.pointers.take(nodes + 1)
         bases = np.where(starts > 0, self.successors.take(np.maximum(starts - 1, 0)) + 1, 0)
         places, equal = self.successors.successor(words[asked] + bases)
         hit = equal & (places < ends)
-        codes[asked[hit]] = self.codes[places[hit]]
-        return codes
+        found[asked[hit]] = places[hit]
+        return found
 
 
 def quantised(shares: np.ndarray) -> np.ndarray:
@@ -136,7 +139,7 @@ class _Block:
         self.ids, self.counts = (np.zeros(len(self.hashes), np.int64) for _ in range(2))
         if answers:
             shares = self.hashes % answers[0]["shares"]
-            for answer in answers:
+            for answer in (x for x in answers if x["kind"] == 0):
                 own = shares == answer["share"]
                 self.ids[own], self.counts[own] = unpack(answer["ids"]), unpack(answer["counts"])
 
@@ -144,27 +147,57 @@ class _Block:
         """How often each word occurs in this block's training documents."""
         return np.bincount(self.tokens[self.training], minlength=len(self.hashes))
 
-    def pairs(self, starts: int, tokens: int, shares: int):
-        """Distinct pairs as (context, word, training count, context count, share), by context and word, and each token's pair.
+    def after(self, places: np.ndarray, numbers: np.ndarray, totals: np.ndarray, tokens: int, shares: int):
+        """Distinct words after a context as (context, word, training count, context count, share), and each token's place there.
 
-        A document's first word has the context 0; others are numbered from 1.
-        Pairs are dealt by context. Those of a context with more than a small
-        part of all tokens are dealt by word as well.
+        ``places`` has what ends at each token, the context of the next one;
+        ``numbers`` and ``totals`` are of a document's start and then of each
+        such place. Rows ascend by context and word and are dealt by context.
+        Those of a context with more than a small part of all tokens are dealt
+        by word as well.
         """
-        order = np.argsort(self.ids)
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        ranked = rank[self.tokens]
-        before = np.append(0, ranked[:-1] + 1)
+        before = np.append(0, places[:-1] + 1)
         before[np.cumsum(self.lengths) - self.lengths] = 0
-        width = len(order)
-        keys, place = np.unique(before * width + ranked, return_inverse=True)
-        context, word = keys // width, self.ids[order][keys % width]
-        contexts, context_counts = np.append(0, self.ids[order] + 1)[context], np.append(starts, self.counts[order])[context]
+        (by_number, context_rank), (by_id, word_rank) = (_ranked(x) for x in (numbers, self.ids))
+        width = len(by_id)
+        keys, place = np.unique(context_rank[before] * width + word_rank[self.tokens], return_inverse=True)
+        context, word = by_number[keys // width], self.ids[by_id][keys % width]
+        contexts, context_counts = numbers[context], totals[context]
         counts = np.bincount(place[self.training], minlength=len(keys))
         dealt = np.where(context_counts * shares * 8 > tokens, contexts + 7919 * (word + 1), contexts)
         return contexts, word, counts, context_counts, (dealt * 2654435761 >> 16) % shares, place
 
+    def pairs(self, starts: int, tokens: int, shares: int):
+        """:meth:`after` for single words; a document's start has the number 0, words are numbered from 1."""
+        return self.after(self.tokens, np.append(0, self.ids + 1), np.append(starts, self.counts), tokens, shares)
+
+    def triples(self, pairs: tuple, answers: list[dict], tokens: int, shares: int):
+        """:meth:`after` for word pairs; the number is 0 where all that follows the pair is in this block, or nothing is."""
+        *_, counts, _, dealt, place = pairs
+        numbers, totals, by_share = np.zeros(len(dealt), np.int64), counts.copy(), dict(_grouped(dealt, shares))
+        for answer in (x for x in answers if x["kind"] == 1):
+            own = by_share[answer["share"]]
+            numbers[own] = unpack(answer["numbers"])
+            totals[own[numbers[own] > 0]] = unpack(answer["counts"])
+        return self.after(place, np.append(0, numbers), np.append(0, totals), tokens, shares)
+
+
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ascending order of their values, and each place's rank."""
+    order = np.argsort(values, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return order, rank
+
+
+def _restored_answers(answers: list[dict], kind: int, dealt: np.ndarray, asked: np.ndarray, shares: int) -> np.ndarray:
+    """What the answers of one kind add to each row that was ``asked`` for, 0 for others."""
+    found, places = np.zeros(len(dealt)), np.flatnonzero(asked)
+    by_share = dict(_grouped(dealt[places], shares))
+    for answer in (x for x in answers if x["kind"] == kind):
+        found[places[by_share[answer["share"]]]] = restored(unpack(answer["ids"]))
+    return found
+
 
 def _grouped(values: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarray]]:
     """Places of each share that occurs, in their order."""
@@ -178,7 +211,7 @@ def _grouped(values: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarray]
 def log_probabilities(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Log10 probabilities of every document (doc_id, text, held_out), learnt from those not held out.
 
-    ``base_score`` sums single words, ``score`` words after their predecessor.
+    ``base_score`` sums single words, ``score`` words after their two predecessors.
     Each text ends with an end token; a null text has only that. ``n_known``
     tokens occur in the ``train_tokens`` training tokens.
     """
@@ -212,62 +245,92 @@ def log_probabilities(spark: SparkSession, documents: DataFrame) -> DataFrame:
         parts = np.split(place, np.cumsum([len(h) for h in hashes])[:-1])
         return _batch(
             answered,
-            [(r["block"], 0, share, pack(p * shares + share), pack(counts[p]), *totals) for r, p in zip(rows, parts)],
+            [(r["block"], 0, share, pack(p * shares + share), pack(counts[p]), None, *totals) for r, p in zip(rows, parts)],
         )
 
     blocks.mapInArrow(ask_words, asked).groupBy("share").applyInArrow(count_words, answered).write.parquet(f"{root}/words")
     words = spark.read.parquet(f"{root}/words")
     totals = words.groupBy("share").agg(*(F.max(c).alias(c) for c in ("tokens", "words", "starts")))
     tokens, vocabulary, starts = (x or 0 for x in totals.agg(F.sum("tokens"), F.sum("words"), F.sum("starts")).first())
-    answers = words.select("block", "kind", "share", "ids", "counts", F.lit(shares).alias("shares"))
+    answers = words.select("block", "kind", "share", "ids", "counts", "numbers", F.lit(shares).alias("shares"))
 
-    paired = "share int, block long, contexts binary, words binary, counts binary, context_counts binary"
+    asked_words = "share int, block long, contexts binary, words binary, counts binary, context_counts binary"
 
-    def ask_pairs(block: pa.Table, replies: pa.Table) -> pa.Table:
-        own = _Block(block.to_pylist()[0], replies.to_pylist())
-        contexts, word, counts, context_counts, dealt, _ = own.pairs(starts, tokens, shares)
+    def questions(block: int, rows: tuple, places: np.ndarray) -> pa.Table:
+        contexts, word, counts, context_counts, dealt = (x[places] for x in rows[:5])
         return _batch(
-            paired,
+            asked_words,
             [
-                (share, own.number, pack(np.diff(contexts[at], prepend=0)), pack(word[at]), pack(counts[at]), pack(context_counts[at]))
+                (share, block, pack(np.diff(contexts[at], prepend=0)), pack(word[at]), pack(counts[at]), pack(context_counts[at]))
                 for share, at in _grouped(dealt, shares)
             ],
         )
 
-    def count_pairs(group: pa.Table) -> pa.Table:
+    def ask_pairs(block: pa.Table, replies: pa.Table) -> pa.Table:
+        own = _Block(block.to_pylist()[0], replies.to_pylist())
+        pairs = own.pairs(starts, tokens, shares)
+        return questions(own.number, pairs, np.arange(len(pairs[0])))
+
+    def ask_triples(block: pa.Table, replies: pa.Table) -> pa.Table:
+        replies = replies.to_pylist()
+        own = _Block(block.to_pylist()[0], replies)
+        triples = own.triples(own.pairs(starts, tokens, shares), replies, tokens, shares)
+        return questions(own.number, triples, np.flatnonzero(triples[0]))
+
+    def count_after(group: pa.Table, kind: int) -> pa.Table:
         rows, share = group.to_pylist(), group["share"][0].as_py()
-        asked_pairs = [(np.cumsum(unpack(r["contexts"])), unpack(r["words"])) for r in rows]
-        contexts, word = (np.concatenate(x) for x in zip(*asked_pairs))
+        asked_for = [(np.cumsum(unpack(r["contexts"])), unpack(r["words"])) for r in rows]
+        contexts, word = (np.concatenate(x) for x in zip(*asked_for))
         counts, context_counts = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("counts", "context_counts"))
         seen = np.flatnonzero(counts)
         order = seen[np.lexsort((word[seen], contexts[seen]))]
         contexts, word, counts, context_counts = (x[order] for x in (contexts, word, counts, context_counts))
         first = np.flatnonzero((np.diff(contexts, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0))
         summed = np.add.reduceat(counts, first) if len(first) else counts
-        trie = PairTrie(contexts[first], word[first], quantised(summed / (context_counts[first] + WEIGHT)))
-        return _batch(ANSWERS, [(r["block"], 1, share, pack(trie.find(*pair)), None) for r, pair in zip(rows, asked_pairs)])
+        trie = Trie(contexts[first], word[first], quantised(summed / (context_counts[first] + WEIGHT)))
+        places = [trie.find(*x) for x in asked_for]
+        # The last one is for what was not seen.
+        codes, summed = np.append(trie.codes, 0), np.append(summed, 0)
+        blocks_with = np.bincount(np.concatenate(places) % len(summed), minlength=len(summed))
+        blocks_with[-1] = 0
+        answers = []
+        for row, at in zip(rows, places):
+            shared = blocks_with[at] > 1
+            more = (pack(summed[at[shared]]), pack(np.where(shared, at * shares + share + 1, 0))) if kind == 1 else (None, None)
+            answers.append((row["block"], kind, share, pack(codes[at]), *more))
+        return _batch(ANSWERS, answers)
+
+    def count_pairs(group: pa.Table) -> pa.Table:
+        return count_after(group, 1)
+
+    def count_triples(group: pa.Table) -> pa.Table:
+        return count_after(group, 2)
 
     by_block = blocks.groupBy("block")
-    pairs = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask_pairs, paired)
-    pairs.groupBy("share").applyInArrow(count_pairs, ANSWERS).write.parquet(f"{root}/pairs")
-    codes = spark.read.parquet(f"{root}/pairs").withColumn("shares", F.lit(shares))
+    for name, ask, count in (("pairs", ask_pairs, count_pairs), ("triples", ask_triples, count_triples)):
+        questioned = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask, asked_words)
+        counted = questioned.groupBy("share").applyInArrow(count, ANSWERS)
+        counted.write.parquet(f"{root}/{name}")
+        answers = answers.union(spark.read.parquet(f"{root}/{name}").withColumn("shares", F.lit(shares)))
 
     scores = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.to_pylist()
-        own = _Block(block.to_pylist()[0], [r for r in replies if r["kind"] == 0])
-        _, _, _, context_counts, dealt, place = own.pairs(starts, tokens, shares)
-        found, by_share = np.zeros(len(dealt)), dict(_grouped(dealt, shares))
-        for reply in replies:
-            if reply["kind"] == 1:
-                found[by_share[reply["share"]]] = restored(unpack(reply["ids"]))
+        own = _Block(block.to_pylist()[0], replies)
+        pairs = own.pairs(starts, tokens, shares)
+        triples = own.triples(pairs, replies, tokens, shares)
         counts = own.counts[own.tokens]
         single = (counts + 0.5) / (tokens + 0.5 * (vocabulary + 1))
-        both = found[place] + WEIGHT / (context_counts[place] + WEIGHT) * single
+        likely = single
+        for kind, (contexts, _, found, context_counts, dealt, place) in ((1, pairs), (2, triples)):
+            asked_for = (contexts > 0) | (kind == 1)
+            local = np.where(asked_for | (context_counts == 0), 0, found / (context_counts + WEIGHT))
+            added = _restored_answers(replies, kind, dealt, asked_for, shares) + local
+            likely = added[place] + WEIGHT / (context_counts[place] + WEIGHT) * likely
         at = np.cumsum(own.lengths) - own.lengths
-        sums = [np.add.reduceat(x, at).tolist() for x in ((counts > 0).astype(np.int64), np.log10(single), np.log10(both))]
+        sums = [np.add.reduceat(x, at).tolist() for x in ((counts > 0).astype(np.int64), np.log10(single), np.log10(likely))]
         same = [tokens] * len(at)
         return _batch(scores, list(zip(own.doc_ids.tolist(), own.held_out.tolist(), own.lengths.tolist(), sums[0], same, *sums[1:])))
 
-    return by_block.cogroup(answers.union(codes).groupBy("block")).applyInArrow(score, scores)
+    return by_block.cogroup(answers.groupBy("block")).applyInArrow(score, scores)

@@ -122,20 +122,23 @@ def test_word_model_equals_brute_force(spark):
     texts = ["a b a b c", "a b", None, "", "B a x", "a b c " * 30]
     table = spark.createDataFrame([(i, t, i in (1, 4)) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
     split = [[*(t or "").lower().split(), ""] for t in texts]
-    words, pairs, contexts = Counter(), Counter(), Counter()
+    words, pairs, contexts, triples, before = (Counter() for _ in range(5))
     for i, s in enumerate(split):
         if i not in (1, 4):
             words.update(s)
             pairs.update(zip([None, *s], s))
             contexts.update([None, *s[:-1]])
+            triples.update(zip([None, *s], s, s[1:]))
+            before.update(zip([None, *s], s[:-1]))
     total = sum(words.values())
     for r in log_probabilities(spark, table).collect():
         s = split[r.doc_id]
         single = [(words[w] + 0.5) / (total + 0.5 * (len(words) + 1)) for w in s]
         both = [(pairs[p] + WEIGHT * x) / (contexts[p[0]] + WEIGHT) for p, x in zip(zip([None, *s], s), single)]
+        three = [(triples[t] + WEIGHT * x) / (before[t[:2]] + WEIGHT) for t, x in zip(zip([None, *s], s, s[1:]), both[1:])]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(s), sum(words[w] > 0 for w in s), total)
         assert r.base_score == pytest.approx(sum(map(math.log10, single)))
-        assert r.score == pytest.approx(sum(map(math.log10, both)), abs=1e-3 * len(s))
+        assert r.score == pytest.approx(sum(map(math.log10, both[:1] + three)), abs=1e-3 * len(s))
     assert log_probabilities(spark, table.where("false")).count() == 0
 
 
