@@ -63,8 +63,8 @@ def collect_children(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every holder's accounts in numbered pieces of bounded size, for holders too large for one row."""
-    return pieces.account_pieces(spark, tables.read_accounts(spark, folder))
+    """Every customer's accounts in numbered pieces of bounded size, for holders too large for one row."""
+    return pieces.account_pieces(spark, tables.read_customers(spark, folder), tables.read_accounts(spark, folder))
 
 
 def fill_numeric_nulls(spark: SparkSession, folder: str) -> DataFrame:

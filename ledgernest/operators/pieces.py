@@ -1,41 +1,73 @@
-"""Accounts nested in pieces of bounded size, for holders whose accounts don't fit in one row."""
+"""Accounts nested in pieces of bounded size, for holders whose accounts don't fit in one row.
+
+Nearly all holders have few accounts and are nested in one aggregation, as in
+the summary. The accounts of the others are numbered with
+:func:`ledgernest.operators.positions.with_positions`, which spreads one holder
+over many tasks, and cut by their numbers.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ledgernest import schemas
 from ledgernest.functions.arrays import sorted_struct_list
-from ledgernest.operators.nesting import ACCOUNT_FIELDS, ACCOUNT_ORDER
+from ledgernest.operators.joins import broadcast_if_small
+from ledgernest.operators.nesting import ACCOUNT_FIELDS, ACCOUNT_ORDER, nest_join
+from ledgernest.operators.positions import with_positions
+from ledgernest.operators.quality import distinct_keys
 from ledgernest.sources.workspace import run_folder
 
-ACCOUNTS_PER_PIECE = 10_000
+ACCOUNTS_PER_PIECE = 1000
 
 
-def account_pieces(spark: SparkSession, accounts: DataFrame, most: int = ACCOUNTS_PER_PIECE) -> DataFrame:
-    """One row per customer and piece: ``customerId``, ``piece`` (from 0) and ``accounts``, at most ``most`` of them.
+def account_pieces(
+    spark: SparkSession, customers: DataFrame, accounts: DataFrame, size: int = ACCOUNTS_PER_PIECE
+) -> DataFrame:
+    """One row per customer and piece: ``customerId``, ``piece`` (from 1) and ``accounts``, ``size`` of them.
 
-    A customer's pieces, joined in order, are the account array of the summary.
-    Rows are dealt out by ranges of their whole sort key, so the accounts of a
-    very large holder spread over many tasks; where a range ends, a piece may be
-    shorter. Orphan keys have pieces too; NULL keys and customers without
-    accounts have none.
+    Only a customer's last piece may be shorter. The pieces, joined in order,
+    are the account array of the summary. A customer without accounts has one
+    empty piece; accounts of unknown or NULL customers appear nowhere.
     """
+    accounts = schemas.conform(accounts, schemas.ACCOUNT).select(*ACCOUNT_FIELDS)
+    keys = distinct_keys(customers)
+    # At most one holder for every ``size`` rows; stored, as it decides about several reads of the accounts.
     folder = run_folder(spark, "account_pieces")
-    ranges = accounts.where("customerId IS NOT NULL").select(*ACCOUNT_FIELDS).repartitionByRange("customerId", *ACCOUNT_ORDER)
-    # Stored, so that a repeated task can't deal rows to other ranges.
-    ranges.withColumn("range", F.spark_partition_id()).write.parquet(folder)
-    stored = spark.read.parquet(folder)
-
-    keys = ["customerId", "range"]
-    earlier = W.partitionBy("customerId").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
-    sizes = stored.groupBy(*keys).agg(F.ceil(F.count("*") / most).alias("pieces"))
-    starts = sizes.select(*keys, F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("first"))
-
-    place = F.row_number().over(W.partitionBy(*keys).orderBy(*ACCOUNT_ORDER)) - 1
-    placed = stored.withColumn("place", F.floor(place / most))
-    nested = placed.groupBy(*keys, "place").agg(
+    counted = accounts.where("customerId IS NOT NULL").groupBy("customerId").agg(F.count("*").alias("n"))
+    counted.where(F.col("n") > size).select("customerId").write.parquet(folder)
+    large = broadcast_if_small(spark.read.parquet(folder))
+
+    few = accounts.join(large, "customerId", "left_anti")
+    whole = nest_join(
+        keys.join(large, "customerId", "left_anti"), few, "customerId", "accounts", ACCOUNT_FIELDS, ACCOUNT_ORDER, schemas.ACCOUNT
+    )
+    many = accounts.join(broadcast_if_small(large.join(keys, "customerId", "left_semi")), "customerId", "left_semi")
+    numbered = with_positions(spark, many.select(*ACCOUNT_FIELDS), ["customerId"], ACCOUNT_ORDER)
+    piece = (F.floor(F.col("position") / size) + 1).alias("piece")
+    cut = numbered.groupBy("customerId", piece).agg(
         sorted_struct_list(ACCOUNT_FIELDS, ACCOUNT_ORDER, constant=["customerId"]).alias("accounts")
     )
-    return nested.join(starts, keys).select("customerId", (F.col("first") + F.col("place")).alias("piece"), "accounts")
+    return whole.select("customerId", F.lit(1).cast("bigint").alias("piece"), "accounts").unionByName(cut)
+
+
+# Reference result in DuckDB SQL: accounts numbered in one window per customer, then cut.
+ACCOUNT_PIECES_SQL = f"""
+WITH customers AS (SELECT DISTINCT customerId FROM customer_data WHERE customerId IS NOT NULL),
+numbered AS (
+    SELECT *, (row_number() OVER (PARTITION BY customerId
+                                  ORDER BY accountId ASC NULLS FIRST, balance ASC NULLS FIRST) - 1)
+              // {ACCOUNTS_PER_PIECE} + 1 AS piece
+    FROM account_data
+),
+pieces AS (
+    SELECT customerId, piece,
+           list(struct_pack(customerId := customerId, accountId := accountId, balance := balance)
+                ORDER BY accountId ASC NULLS FIRST, balance ASC NULLS FIRST) AS accounts
+    FROM numbered
+    GROUP BY customerId, piece
+)
+SELECT c.customerId, coalesce(p.piece, 1) AS piece, coalesce(p.accounts, []) AS accounts
+FROM customers c LEFT JOIN pieces p ON c.customerId = p.customerId
+"""
