@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.llm import byte_pairs, languages, lengths, packing, quality, token_files, toxicity
+from ledgernest.llm.exact_duplicates import exact_duplicates
 from ledgernest.llm.near_duplicates import Similarity, near_duplicates
 from ledgernest.llm.sampling import fold
 from ledgernest.llm.tokenizer_files import tokenizer_file
@@ -92,3 +93,9 @@ def best_matches(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document's text is, learnt from the documents outside the held-out fold."""
     return log_probabilities(spark, read_documents(spark, folder).withColumn("held_out", fold("doc_id", 5) == 1))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts are the same to the last byte; the latest doc_id of each stays."""
+    rows = exact_duplicates(spark, read_documents(spark, folder), keep_largest=True)
+    return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
