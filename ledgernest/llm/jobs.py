@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.llm import byte_pairs, languages, lengths, packing, quality, token_files, toxicity
+from ledgernest.llm.collocations import collocations
 from ledgernest.llm.exact_duplicates import exact_duplicates
 from ledgernest.llm.near_duplicates import Similarity, near_duplicates
 from ledgernest.llm.sampling import fold
@@ -99,3 +100,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose texts are the same to the last byte; the latest doc_id of each stays."""
     rows = exact_duplicates(spark, read_documents(spark, folder), keep_largest=True)
     return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    return collocations(spark, read_documents(spark, folder))
