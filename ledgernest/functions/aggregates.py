@@ -16,7 +16,11 @@ def checked_sum(column: Column | str, what: str = "sum") -> Column:
     """
     column = F.col(column) if isinstance(column, str) else column
     # Decimal partial sums have room to spare, so only the total itself can be too large.
-    total = F.sum(column.cast("decimal(19,0)"))
+    return within_64_bits(F.sum(column.cast("decimal(19,0)")), what)
+
+
+def within_64_bits(total: Column, what: str) -> Column:
+    """A decimal ``total`` as ``bigint``; one that doesn't fit raises an error."""
     fits = total.between(F.lit(-(2**63)), F.lit(2**63 - 1))
     return F.when(fits | total.isNull(), total.cast("bigint")).otherwise(
         F.raise_error(F.lit(f"{what} exceeds the 64-bit range")).cast("bigint")

@@ -14,9 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgernest import schemas
-from ledgernest.operators import address_parsing, pieces, profile, quality, reports, selection, stats
+from ledgernest.operators import (
+    address_parsing,
+    address_repairs as repairs,
+    master,
+    pieces,
+    profile,
+    quality,
+    reconciliation,
+    reports,
+    selection,
+    stats,
+)
 from ledgernest.operators.nesting import attach_children
-from ledgernest.plans import contains, csv_pipeline, document, publish, summary
+from ledgernest.plans import contains, csv_pipeline, document, publish, replay, summary
 from ledgernest.sources import csv_lines, tables
 from ledgernest.sources.parquet_io import read_parquet
 from ledgernest.sources.workspace import job_folder, run_folder
@@ -90,6 +101,11 @@ def invalid_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return address_parsing.invalid_addresses(tables.read_addresses(spark, folder))
 
 
+def address_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed address rows with the text that cleaning turns them into, where that helps."""
+    return repairs.address_repairs(tables.read_addresses(spark, folder))
+
+
 def attach_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer row with its parsed addresses, malformed ones with NULL parts."""
     customers = tables.read_customers(spark, folder)
@@ -126,13 +142,17 @@ def customer_document_with_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _publish(spark: SparkSession, folder: str, job: str, strict: bool) -> DataFrame:
+def _publish_folders(spark: SparkSession, folder: str, job: str, strict: bool = False) -> publish.PublishFolders:
     root = job_folder(spark, job, folder)
-    folders = publish.PublishFolders(
+    return publish.PublishFolders(
         summary=f"{root}/summary",
         document=f"{root}/document",
         invalid_addresses=None if strict else f"{root}/invalid_addresses",
     )
+
+
+def _publish(spark: SparkSession, folder: str, job: str, strict: bool) -> DataFrame:
+    folders = _publish_folders(spark, folder, job, strict)
     return publish.publish_documents(
         tables.read_customers(spark, folder),
         tables.read_accounts(spark, folder),
@@ -152,6 +172,24 @@ def publish_documents_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, folder, "publish_documents_lenient", strict=False)
 
 
+def replay_published_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair what ``publish_documents_lenient`` quarantined, in the documents it stored."""
+    folders = _publish_folders(spark, folder, "publish_documents_lenient")
+    staging = job_folder(spark, "replay_published_addresses", folder)
+    return replay.replay_quarantined_addresses(spark, folders, tables.read_addresses(spark, folder), staging)
+
+
+def reconcile_published_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the documents that ``publish_documents_lenient`` stored account for every row of the tables."""
+    folders = _publish_folders(spark, folder, "publish_documents_lenient")
+    return reconciliation.reconcile_documents(
+        read_parquet(spark, folders.document),
+        tables.read_customers(spark, folder),
+        tables.read_accounts(spark, folder),
+        tables.read_addresses(spark, folder),
+    )
+
+
 def parquet_scan_nested_from(spark: SparkSession, path: str) -> DataFrame:
     """A stored account summary read back with its entity types."""
     return read_parquet(spark, path, schemas.ACCOUNT_SUMMARY)
@@ -214,6 +252,13 @@ def duplicate_address_ids(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_keys(tables.read_addresses(spark, folder), "addressId", ["customerId", "address"])
 
 
+def customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per real customer, with accounts counted once and in their latest version."""
+    return master.customer_master(
+        tables.read_customers_with_position(spark, folder), tables.read_accounts_with_position(spark, folder)
+    )
+
+
 def near_miss_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that match a customer only after trimming blanks and ignoring case."""
     return quality.near_miss_keys(

@@ -86,6 +86,11 @@ def rank_files(df: DataFrame) -> DataFrame:
     return joined.drop(FILE_NAME_COL, FILE_PATH_COL)
 
 
+def read_customers_with_position(spark: SparkSession, folder: str) -> DataFrame:
+    raw = with_stored_position(read_table(spark, folder, CUSTOMER_TABLE))
+    return rank_files(schemas.conform(raw, schemas.CUSTOMER))
+
+
 def read_accounts_with_position(spark: SparkSession, folder: str) -> DataFrame:
     raw = with_stored_position(read_table(spark, folder, ACCOUNT_TABLE))
     return rank_files(schemas.conform(raw, schemas.ACCOUNT))
