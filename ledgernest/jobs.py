@@ -449,7 +449,7 @@ def customer_document_file_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Layout version of the streaming state; a new layout starts from fresh state folders.
-STREAM_STATE_VERSION = "v3"
+STREAM_STATE_VERSION = "v4"
 
 
 def _stream_folders(spark: SparkSession, folder: str, job: str, quarantine: bool = False):
@@ -474,15 +474,15 @@ def account_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     folders = _stream_folders(spark, folder, "account_stats_stream")
     stream = _table_stream(spark, folder, tables.ACCOUNT_TABLE, schemas.ACCOUNT)
     incremental.start_account_stats(stream, folders).awaitTermination()
-    return read_parquet(spark, folders.output, schemas.ACCOUNT_STATS)
+    return incremental.current_account_stats(spark, folders)
 
 
 def account_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The account summary kept current over the account rows as a stream."""
     folders = _stream_folders(spark, folder, "account_summary_stream")
     stream = _table_stream(spark, folder, tables.ACCOUNT_TABLE, schemas.ACCOUNT)
-    incremental.start_account_summary(tables.read_customers(spark, folder), stream, folders).awaitTermination()
-    return read_parquet(spark, folders.output, schemas.ACCOUNT_SUMMARY)
+    incremental.start_account_summary(stream, folders).awaitTermination()
+    return incremental.current_account_summary(tables.read_customers(spark, folder), folders)
 
 
 def address_validation_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -498,6 +498,6 @@ def customer_document_stream(spark: SparkSession, folder: str) -> DataFrame:
     folders = _stream_folders(spark, folder, "customer_document_stream")
     stored = _stored_summary(spark, folder, "customer_document_stream", account_summary(spark, folder))
     stream = _table_stream(spark, folder, tables.ADDRESS_TABLE, schemas.RAW_ADDRESS)
-    incremental.start_customer_document(stored, stream, folders).awaitTermination()
-    return read_parquet(spark, folders.output, schemas.CUSTOMER_DOCUMENT)
+    incremental.start_customer_document(stream, folders).awaitTermination()
+    return incremental.current_customer_document(stored, folders)
 

@@ -10,7 +10,6 @@ from ledgernest.operators.stats import account_stats
 from ledgernest.plans.document import customer_document
 from ledgernest.plans.summary import account_summary
 from ledgernest.sources import tables
-from ledgernest.sources.parquet_io import read_parquet
 from ledgernest.streaming import incremental
 from paths import ODD
 
@@ -43,14 +42,14 @@ def test_account_streams_survive_restart(spark, scratch):
         stream = incremental.read_stream(spark, source, schemas.ACCOUNT, files_per_batch=1)
         incremental.start_account_stats(stream, stats_dirs).awaitTermination()
         stream = incremental.read_stream(spark, source, schemas.ACCOUNT, files_per_batch=1)
-        incremental.start_account_summary(customers, stream, summary_dirs).awaitTermination()
+        incremental.start_account_summary(stream, summary_dirs).awaitTermination()
 
     run()
     add_last()
     run()
     run()  # nothing new: outputs stay as they are
-    assert canon(read_parquet(spark, stats_dirs.output)) == canon(account_stats(accounts))
-    assert canon(read_parquet(spark, summary_dirs.output)) == canon(account_summary(customers, accounts))
+    assert canon(incremental.current_account_stats(spark, stats_dirs)) == canon(account_stats(accounts))
+    assert canon(incremental.current_account_summary(customers, summary_dirs)) == canon(account_summary(customers, accounts))
 
 
 def test_address_streams_survive_restart(spark, scratch):
@@ -67,7 +66,7 @@ def test_address_streams_survive_restart(spark, scratch):
         stream = incremental.read_stream(spark, source, schemas.RAW_ADDRESS, files_per_batch=1)
         incremental.start_address_validation(stream, check_dirs).awaitTermination()
         stream = incremental.read_stream(spark, source, schemas.RAW_ADDRESS, files_per_batch=1)
-        incremental.start_customer_document(summary, stream, doc_dirs).awaitTermination()
+        incremental.start_customer_document(stream, doc_dirs).awaitTermination()
 
     run()
     add_last()
@@ -77,10 +76,66 @@ def test_address_streams_survive_restart(spark, scratch):
     assert canon(valid) == canon(parse_addresses(addresses).where("valid").drop("valid"))
     assert canon(invalid) == canon(invalid_addresses(addresses))
     expected = customer_document(summary, addresses, strict=False)
-    assert canon(read_parquet(spark, doc_dirs.output)) == canon(expected)
+    assert canon(incremental.current_customer_document(summary, doc_dirs)) == canon(expected)
 
 
 def test_a_stream_refuses_a_table_without_a_needed_column(spark, scratch):
     tables.read_accounts(spark, ODD).drop("balance").write.parquet(f"{scratch}/account_data.parquet")
     with pytest.raises(schemas.SchemaMismatch, match="balance"):
         jobs.account_stats_stream(spark, scratch)
+
+
+CUSTOMERS = "customerId string, forename string, surname string"
+ACCOUNTS = "customerId string, accountId string, balance long"
+
+
+class Stopped(Exception):
+    """Stands for a lost run."""
+
+
+def test_small_batches_write_their_keys_and_a_replayed_one_changes_nothing(spark, scratch, monkeypatch):
+    folders = incremental.StreamFolders(f"{scratch}/ck", f"{scratch}/out")
+    source = f"{scratch}/accounts"
+    write_part(spark.createDataFrame([(f"C{i}", f"A{i}", i) for i in range(50)], ACCOUNTS), source, 0)
+
+    def run():
+        stream = incremental.read_stream(spark, source, schemas.ACCOUNT)
+        incremental.start_account_summary(stream, folders).awaitTermination()
+
+    run()
+    write_part(spark.createDataFrame([("C1", "B1", 10), ("C2", None, None), (None, "B2", 1)], ACCOUNTS), source, 1)
+    written = incremental._write_batch
+
+    def stopped_before_commit(rows, path, batch_id):
+        written(rows, path, batch_id)
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "_write_batch", stopped_before_commit)
+        with pytest.raises(Exception, match="Stopped"):
+            run()
+    run()
+    sizes = spark.read.parquet(folders.output).groupBy("batch_id").count().collect()
+    assert dict(map(tuple, sizes)) == {0: 50, 1: 2}
+    customers = spark.createDataFrame([("C1", "a", "b"), ("C3", "c", "d")], CUSTOMERS)
+    accounts = spark.read.parquet(source).drop("part")
+    assert canon(incremental.current_account_summary(customers, folders)) == canon(account_summary(customers, accounts))
+
+
+def test_streams_notice_changed_customers(spark, scratch):
+    accounts = spark.createDataFrame([("C1", "A1", 1), ("C2", "A2", 2)], ACCOUNTS)
+    accounts.coalesce(1).write.parquet(f"{scratch}/account_data.parquet")
+    addresses = spark.createDataFrame([("D1", "C2", "1, a, b, c")], "addressId string, customerId string, address string")
+    addresses.coalesce(1).write.parquet(f"{scratch}/address_data.parquet")
+    for customers in ([("C1", "a", "b")], [("C1", "a", "B"), ("C2", "c", "d")]):
+        table = spark.createDataFrame(customers, CUSTOMERS)
+        table.write.mode("overwrite").parquet(f"{scratch}/customer_data.parquet")
+        assert canon(jobs.account_summary_stream(spark, scratch)) == canon(jobs.account_summary(spark, scratch))
+        assert canon(jobs.customer_document_stream(spark, scratch)) == canon(jobs.customer_document_lenient(spark, scratch))
+
+
+def test_a_stream_without_rows_has_empty_results(spark, scratch):
+    folders = incremental.StreamFolders(f"{scratch}/ck", f"{scratch}/out")
+    customers = spark.createDataFrame([("C1", "a", "b")], CUSTOMERS)
+    assert incremental.current_account_stats(spark, folders).count() == 0
+    assert [r["accounts"] for r in incremental.current_account_summary(customers, folders).collect()] == [[]]
