@@ -51,24 +51,26 @@ class BytePairCodec:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
+        self._prepare({t["content"]: t["id"] for t in content["added_tokens"]})
         vocabulary = content["model"]["vocab"]
         to_byte = byte_characters()
         self.strings = [b""] * (1 + max([*vocabulary.values(), *(t["id"] for t in content["added_tokens"])]))
         for token, number in vocabulary.items():
             self.strings[number] = bytes(to_byte[c] for c in token) if all(c in to_byte for c in token) else token.encode()
-        self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         for token, number in self.special.items():
             self.strings[number] = token.encode()
-        self._special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in content["model"]["merges"]]
         self._ranks = {vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(pairs)}
         self._results = [vocabulary[a + b] for a, b in pairs]
         self._bytes = [0] * 256
         for character, byte in to_byte.items():
             self._bytes[byte] = vocabulary[character]
-        self._newline = np.array([self._bytes[10]], np.uint32).tobytes()
-        self._remembered_pieces = Memory(self._encode_piece, REMEMBERED_PIECES)
-        self._remembered_words = Memory(self._encode_word, REMEMBERED_WORDS)
+
+    def _prepare(self, special: dict[str, int]) -> None:
+        self.special = special
+        self._special = regex.compile("|".join(map(regex.escape, special))) if special else None
+        self._remembered_pieces = Memory(self._encode_piece, REMEMBERED_PIECES, "byte-level tokens")
+        self._remembered_words = Memory(self._encode_word, REMEMBERED_WORDS, "byte-level tokens")
 
     def merge_word(self, word: bytes) -> list[int]:
         """Token ids of one word, by repeatedly merging its best-ranked pair."""
@@ -144,11 +146,12 @@ class BytePairCodec:
 
 
 class LibraryCodec(BytePairCodec):
-    """The same codec with words merged by the tokenizers library: same ids, sooner."""
+    """Encodes only, with words merged by the tokenizers library: same ids, sooner, and without tables of its own."""
 
     def __init__(self, path: str):
-        super().__init__(path)
-        self._model = Tokenizer.from_file(path).model
+        library = Tokenizer.from_file(path)
+        self._prepare({token.content: number for number, token in library.get_added_tokens_decoder().items()})
+        self._model = library.model
         self._characters = {byte: character for character, byte in byte_characters().items()}
 
     def merge_word(self, word: bytes) -> list[int]:

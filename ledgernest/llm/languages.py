@@ -7,7 +7,6 @@ pieces, which the forward algorithm gives in one pass over its letters.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -15,6 +14,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from ledgernest.llm.memory import Memory
 from ledgernest.llm.sampling import chance
 
-WORDS = re.compile(r"[^\W\d_]+")
+# Letters only: numerals such as "½" or "Ⅷ" tell no language.
+WORDS = regex.compile(r"\p{L}+")
 # Training documents taken of each language, about; whole texts.
 SAMPLE = 100
 ROUNDS = 3
@@ -31,6 +32,8 @@ ROUNDS = 3
 RANGE_SAMPLE, RANGE = 400, 2.0
 # What a piece counts beside its expected occurrences, and a letter outside the vocabulary.
 PRIOR, UNKNOWN = 0.01, 1e-7
+# Longer runs of letters are learnt from in stretches of this length, whose probabilities a number can hold.
+STRETCH = 30
 REMEMBERED_WORDS = 400_000
 UNDETERMINED = "und"
 
@@ -82,7 +85,7 @@ class LanguageModel:
 
     @cached_property
     def _remembered(self) -> Memory:
-        return Memory(lambda word: np.array(self.word_scores(word)).tobytes(), REMEMBERED_WORDS)
+        return Memory(lambda word: np.array(self.word_scores(word)).tobytes(), REMEMBERED_WORDS, f"languages of {id(self)}")
 
     def word_scores(self, word: str) -> list[float]:
         """Log probability of ``word`` in each language, over all its segmentations."""
@@ -98,7 +101,8 @@ class LanguageModel:
                     if 0 < forward[at] < 1e-200:  # long words: rescale what lies ahead
                         factor = forward[at]
                         scale += log(factor)
-                        forward[at:] = [x / factor for x in forward[at : at + self._longest + 1]] + forward[at + self._longest + 1 :]
+                        for ahead in range(at, min(at + self._longest, len(word)) + 1):
+                            forward[ahead] /= factor
                 forward[end] += forward[start] * column[piece]
             scores.append(log(forward[-1]) + scale)
         return scores
@@ -126,9 +130,17 @@ class LanguageModel:
 
 
 def piece_probabilities(words: Counter, pieces: list[str]) -> np.ndarray:
-    """Expectation maximisation of one language's piece probabilities from its word counts."""
+    """Expectation maximisation of one language's piece probabilities from its word counts.
+
+    A word of more than ``STRETCH`` letters counts as several.
+    """
     index, longest = {piece: i for i, piece in enumerate(pieces)}, max(map(len, pieces), default=1)
-    lattices = [(count, len(word) + 1, arcs("▁" + word, index, longest)) for word, count in words.items() if len(word) < 100]
+    parts: Counter = Counter()
+    for word, count in words.items():
+        marked = "▁" + word
+        for at in range(0, len(marked), STRETCH + 1):
+            parts[marked[at : at + STRETCH + 1]] += count
+    lattices = [(count, len(part), arcs(part, index, longest)) for part, count in parts.items()]
     chances = [1 / len(pieces)] * len(pieces) + [UNKNOWN]
     for _ in range(ROUNDS):
         expected = [PRIOR] * len(pieces) + [0.0]

@@ -11,6 +11,7 @@ travels once for each block it meets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -47,7 +48,7 @@ class Similarity:
 
 @cache
 def _word_hashes() -> Memory:
-    return Memory(lambda word: xxhash.xxh3_64_digest(word), REMEMBERED_WORDS)
+    return Memory(lambda word: xxhash.xxh3_64_digest(word), REMEMBERED_WORDS, "shingles")
 
 
 @cache
@@ -138,24 +139,24 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return pairs.groupBy("block_a", "block_b").cogroup(located).applyInArrow(confirm, "a long, b long")
 
 
-def links_across(placed: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+def links_across(placed: DataFrame, documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (a, b) between different components that meet in a bucket.
 
-    ``placed`` holds bucket and block, ``documents`` doc_id, block, component, n_shingles, minima and text. Blocks
-    that meet in a bucket are compared whole in one task: first all minima, then the full sets of likely pairs.
-    Only links leave the task.
+    ``placed`` holds bucket and block, ``documents`` doc_id, block, component, n_shingles and minima. Blocks that
+    meet in a bucket are compared whole in one task: first all minima. Only the ``texts`` of documents that are
+    in a likely pair follow, and in a second comparison the full sets decide. Only links leave the task.
     """
     least_agreed = (similarity.percent / 100 - MARGIN) * BANDS * ROWS
     places = placed.select("bucket", F.col("block").alias("x")).distinct()
     meetings = places.join(places.withColumnRenamed("x", "y"), "bucket").where("x <= y").select("x", "y").distinct()
     sides = meetings.select("x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
 
-    def compare(keys: tuple, group: pa.Table) -> pa.Table:
+    def likely_pairs(keys: tuple, group: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        """Each document of block x by its place in the group, with the places of its likely partners in block y."""
         x, y = (key.as_py() for key in keys)
         doc, block, component, size = (group[c].to_numpy() for c in ("doc_id", "block", "component", "n_shingles"))
         minima = np.frombuffer(b"".join(group["minima"].to_pylist()), np.uint8).reshape(len(doc), -1)
-        full = cache(lambda i: shingles(group["text"][i].as_py(), similarity.words))
-        right, found = np.flatnonzero(block == y), []
+        right = np.flatnonzero(block == y)
         for i in np.flatnonzero(block == x).tolist():
             apart = component[right] != component[i]
             if x == y:
@@ -163,10 +164,24 @@ def links_across(placed: DataFrame, documents: DataFrame, similarity: Similarity
             others = right[apart]
             likely = others[np.count_nonzero(minima[others] == minima[i], axis=1) >= least_agreed]
             close = 100 * np.minimum(size[likely], size[i]) >= similarity.percent * np.maximum(size[likely], size[i])
-            found += [(doc[i], doc[j]) for j in likely[close].tolist() if similar(full(i), full(j), similarity.percent)]
-        return _links(found)
+            if close.any():
+                yield i, likely[close]
+
+    def needed(keys: tuple, group: pa.Table) -> pa.Table:
+        used = np.zeros(len(group), bool)
+        for i, partners in likely_pairs(keys, group):
+            used[i] = used[partners] = True
+        return group.select(["x", "y", "doc_id", "block", "component", "n_shingles", "minima"]).filter(pa.array(used))
+
+    def compare(keys: tuple, group: pa.Table) -> pa.Table:
+        doc = group["doc_id"].to_numpy()
+        full = cache(lambda i: shingles(group["text"][i].as_py(), similarity.words))
+        pairs = ((i, j) for i, partners in likely_pairs(keys, group) for j in partners.tolist())
+        return _links([(doc[i], doc[j]) for i, j in pairs if similar(full(i), full(j), similarity.percent)])
 
-    return sides.join(documents, "block").groupBy("x", "y").applyInArrow(compare, "a long, b long")
+    kinds = "x long, y long, doc_id long, block long, component long, n_shingles long, minima binary"
+    likely = sides.join(documents, "block").groupBy("x", "y").applyInArrow(needed, kinds)
+    return likely.join(texts.select("doc_id", "text"), "doc_id").groupBy("x", "y").applyInArrow(compare, "a long, b long")
 
 
 def _blocks(heads: DataFrame) -> DataFrame:
@@ -226,8 +241,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: Simil
     placed.join(mixed.select("bucket"), "bucket").write.parquet(f"{root}/placed")
     placed = spark.read.parquet(f"{root}/placed")
     apart = placed.select("doc_id", "block", "component").distinct()
-    apart = apart.join(signed.select("doc_id", "minima", "n_shingles"), "doc_id").join(texts.select("doc_id", "text"), "doc_id")
-    links_across(placed, apart, similarity).write.parquet(f"{root}/more_links")
+    apart = apart.join(signed.select("doc_id", "minima", "n_shingles"), "doc_id")
+    links_across(placed, apart, texts, similarity).write.parquet(f"{root}/more_links")
     more = spark.read.parquet(f"{root}/more_links")
     if not more.isEmpty():
         found = connected_components(spark, found.union(more))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgernest.llm.byte_pairs import LibraryCodec, codec
+from ledgernest.llm.byte_pairs import LibraryCodec, codec, packed_lists
+from ledgernest.operators.joins import broadcast_if_small
 from ledgernest.sources.workspace import run_folder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
@@ -103,19 +104,21 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
-def cut_documents(documents: DataFrame, path: str, size: int, end: int) -> DataFrame:
+def cut_documents(documents: DataFrame, path: str, size: int, end: int, with_ids: bool = False) -> DataFrame:
     """Token pieces of at most ``size`` ids, one row each, from ``doc_id`` and ``text``.
 
     The id ``end`` follows each document; a null text is an empty one. Only
     longer documents are cut, and then the first piece takes the remainder.
     ``place`` numbers the pieces of equal length made by the same ``task``.
+    ``ids``, if asked for, are the piece's own ids.
     """
+    schema = PIECES + ", ids array<int>" if with_ids else PIECES
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, task, places = codec(path, LibraryCodec), TaskContext.get().partitionId(), Counter()
         last = np.uint32(end).tobytes()
         for batch in batches:
-            rows = []
+            rows, tokens = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = own.encode(text.as_py() or "").tobytes() + last
                 count = len(ids) // 4
@@ -124,24 +127,27 @@ def cut_documents(documents: DataFrame, path: str, size: int, end: int) -> DataF
                     length = stop - start
                     rows.append((doc_id, piece, start, length, crc32(ids[4 * start : 4 * stop]), task, places[length]))
                     places[length] += 1
+                    if with_ids:
+                        tokens.append(np.frombuffer(ids, np.uint32)[start:stop])
                     start, stop = stop, stop + size
             columns = list(zip(*rows)) or [()] * 7
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-            names = [x.split()[0] for x in PIECES.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+            names = [x.split()[0] for x in schema.split(", ")]
+            arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays([*arrays, packed_lists(tokens)] if with_ids else arrays, names)
 
-    return documents.select("doc_id", "text").mapInArrow(pieces, PIECES)
+    return documents.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
 def pack_documents(
-    spark: SparkSession, documents: DataFrame, path: str, size: int = 2048, end: int = 0
+    spark: SparkSession, documents: DataFrame, path: str, size: int = 2048, end: int = 0, with_ids: bool = False
 ) -> DataFrame:
-    """Every piece of every document with its ``sequence_id`` and its ``offset`` there.
+    """Every piece of every document with its ``sequence_id`` and its ``offset`` there, and its ``ids`` if asked for.
 
     Pieces stand gapless from offset 0. No documents give no rows.
     """
     stored = run_folder(spark, "packing") + "/pieces"
-    cut_documents(documents, path, size, end).write.parquet(stored)
+    cut_documents(documents, path, size, end, with_ids).write.option("compression", "zstd").parquet(stored)
     pieces = spark.read.parquet(stored)
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     # At most one row per possible length.
@@ -163,6 +169,8 @@ def pack_documents(
             [pa.array(row[:, 2] + rank - row[:, 1]), pa.array(row[:, 3])], ["sequence_id", "offset"]
         )
 
-    ranked = pieces.join(first, ["length", "task"])
+    # Where the table of places is small, the pieces stay where they are.
+    ranked = pieces.join(broadcast_if_small(first), ["length", "task"])
     placed = ranked.withColumn("at", place_of.asNondeterministic()("length", F.col("first") + F.col("place")))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset"]
+    return placed.select(*columns, *(["ids"] if with_ids else []))

@@ -63,8 +63,8 @@ class WordEndEncoder:
         if any("|" not in t.content for t in self._tokenizer.get_added_tokens_decoder().values()):
             self.PLAIN = regex.compile(r"(?!)")
         self._characters = {byte: character for character, byte in byte_characters().items()}
-        self._pieces = Memory(self._encode_piece, REMEMBERED_PIECES)
-        self._words = Memory(self._encode_word, REMEMBERED_WORDS)
+        self._pieces = Memory(self._encode_piece, REMEMBERED_PIECES, "word-end tokens")
+        self._words = Memory(self._encode_word, REMEMBERED_WORDS, "word-end tokens")
 
     def _encode_word(self, word: str) -> bytes:
         tokens = self._model.tokenize(word.encode().decode("latin-1").translate(self._characters))

@@ -95,7 +95,7 @@ class ToxicityModel:
 
     @cached_property
     def _remembered(self) -> Memory:
-        return Memory(self._known, REMEMBERED_WORDS)
+        return Memory(self._known, REMEMBERED_WORDS, f"toxicity by {id(self)}")
 
     def _known(self, word: str) -> bytes:
         return np.array([self._places[f] for f in word_features(word) if f in self._places], np.int32).tobytes()

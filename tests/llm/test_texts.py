@@ -90,6 +90,16 @@ def test_toxicity_of_a_rare_language_is_learnt(spark):
     assert model.score("fle vrunkel gro") >= 0.3 and model.score("ba zorgle do") >= 0.3 and model.score("fle gro ba do") < 0.3
 
 
+def test_numerals_are_no_letters_and_long_words_are_scored(spark):
+    model = languages.LanguageModel(["xx"], ["a", "b"], np.array([[0.4], [0.6], [1e-7]]))
+    assert model.identify("½ ² Ⅷ 42") == (languages.UNDETERMINED, 0.0)
+    [score] = model.word_scores("ab" * 500_000)
+    assert score == pytest.approx(500_000 * (math.log(0.4) + math.log(0.6)) + math.log(1e-7))
+    # A made-up word of 3000 letters teaches as much as its letters do.
+    chances = languages.piece_probabilities(Counter({"aab" * 1000: 1}), ["a", "b"])
+    assert chances[0] == pytest.approx(2 / 3, abs=0.01)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(4)
     texts = [None, "", "one two", "One  two", "one"]
