@@ -31,7 +31,7 @@ WORDS = regex.compile(
 )
 PIECE = regex.compile(rf"\n?[^{SPACE}]+")
 # Results a process remembers at most: of pieces between spaces, and of words.
-REMEMBERED_PIECES, REMEMBERED_WORDS = 300_000, 600_000
+REMEMBERED_PIECES, REMEMBERED_WORDS = 600_000, 100_000
 
 
 def byte_characters() -> dict[str, int]:

@@ -24,12 +24,17 @@ class Memory(dict):
         self.compute, self.most, self.purpose, self.older = compute, most, purpose, {}
         self.in_use = False
 
+    @classmethod
+    def forget(cls) -> None:
+        """Empty all memories of this process."""
+        for one in cls.held:
+            one.clear()
+            one.older, one.in_use = {}, False
+        cls.held.clear()
+
     def _take_over(self) -> None:
         if Memory.held and Memory.held[0].purpose != self.purpose:
-            for other in Memory.held:
-                other.clear()
-                other.older, other.in_use = {}, False
-            Memory.held.clear()
+            Memory.forget()
         Memory.held.append(self)
         self.in_use = True
 

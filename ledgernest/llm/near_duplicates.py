@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgernest.llm.components import connected_components
 from ledgernest.llm.memory import Memory
+from ledgernest.operators.joins import broadcast_if_small
 from ledgernest.sources.workspace import run_folder
 
 # At the threshold a pair shares no band with a chance of about one in a hundred thousand or less;
@@ -221,8 +222,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: Simil
     ranked.join(heads, "bucket").select("doc_id", "head").distinct().write.parquet(f"{root}/heads")
     heads = spark.read.parquet(f"{root}/heads")
 
-    blocks = _blocks(heads)
-    texts = documents.select("doc_id", "text").join(blocks, "doc_id")
+    _blocks(heads).write.parquet(f"{root}/blocks")
+    # Texts are only shuffled where the documents have grown too many for a broadcast of their numbers.
+    texts = documents.select("doc_id", "text").join(broadcast_if_small(spark.read.parquet(f"{root}/blocks")), "doc_id")
     texts.write.option("compression", "zstd").parquet(f"{root}/texts")
     texts = spark.read.parquet(f"{root}/texts")
     blocks = texts.select("doc_id", "block")

@@ -19,6 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgernest.llm.byte_pairs import LibraryCodec, codec, packed_lists
+from ledgernest.llm.memory import Memory
 from ledgernest.operators.joins import broadcast_if_small
 from ledgernest.sources.workspace import run_folder
 
@@ -158,6 +159,7 @@ def pack_documents(
 
     @F.arrow_udf("struct<sequence_id: long, offset: long>")
     def place_of(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        Memory.forget()  # all texts are encoded by now
         length, rank = lengths.to_numpy(), ranks.to_numpy()
         found = np.empty(len(length), np.int64)
         for value in np.unique(length):
