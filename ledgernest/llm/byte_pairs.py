@@ -153,6 +153,13 @@ class LibraryCodec(BytePairCodec):
         self._prepare({token.content: number for number, token in library.get_added_tokens_decoder().items()})
         self._model = library.model
         self._characters = {byte: character for character, byte in byte_characters().items()}
+        self._space = self._characters[32]
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isalpha():
+            # One word of bytes that the vocabulary file writes as they are.
+            return array("I", [token.id for token in self._model.tokenize(self._space + piece)]).tobytes()
+        return super()._encode_piece(piece)
 
     def merge_word(self, word: bytes) -> list[int]:
         return [token.id for token in self._model.tokenize(word.decode("latin-1").translate(self._characters))]
