@@ -48,9 +48,11 @@ def reconcile_documents(documents: DataFrame, customers: DataFrame, accounts: Da
     ]
     reports = []
     for name, rows, balance, array, stored in sources:
-        # Each side is a single row.
-        audit = _source_rows(rows, balance, "in").join(_source_rows(orphan_rows(rows, customers), balance, "orphaned"))
-        audit = audit.join(_stored_elements(documents, array, stored))
+        # Three single rows with different columns become one.
+        parts = _source_rows(rows, balance, "in")
+        for part in (_source_rows(orphan_rows(rows, customers), balance, "orphaned"), _stored_elements(documents, array, stored)):
+            parts = parts.unionByName(part, allowMissingColumns=True)
+        audit = parts.agg(*(F.max(column).alias(column) for column in parts.columns))
         whole = F.col("rows_in") == F.col("rows_orphaned") + F.col("rows_published")
         whole &= F.col("balance_in") == F.col("balance_orphaned") + F.col("balance_published")
         shown = [F.col(c) if array == "accounts" else F.lit(None).cast(BALANCE).alias(c) for c in ("balance_in", "balance_orphaned", "balance_published")]
