@@ -13,7 +13,9 @@ can only plan a nested loop over parents x children. Instead:
    (plain generators; a repeated substring is kept at its first position);
 3. equi-join the substrings to the parent keys, giving all
    ``(parent key, child key)`` pairs;
-4. join the pairs back to the child rows on the child key.
+4. join the pairs back to the child rows on the child key. The only side that can
+   have many rows of one key is that of the child rows, which adaptive execution
+   (``spark.sql.adaptive.skewJoin.enabled``, on by default) splits by size.
 
 Every step is a hash join or aggregation, so the work grows with the number of
 distinct keys times the key length, never with parents x children.
@@ -33,9 +35,6 @@ from ledgernest.operators.quality import distinct_keys
 PARENT_KEY = "parent_key"
 CHILD_KEY = "child_key"
 
-# Rows of one child key are dealt over this many tasks when they meet their parents.
-SPREAD = 16
-
 
 def _distinct_substrings(child_keys: DataFrame, lengths: Column) -> DataFrame:
     """``(child_key, parent_key)``: each distinct substring of a key whose length is in ``lengths``.
@@ -70,11 +69,8 @@ def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "custo
 def contained_rows(parents: DataFrame, children: DataFrame, key: str = "customerId") -> DataFrame:
     """Every child row once per parent key it contains, with ``parent_key`` added."""
     pairs = containment_pairs(parents, children, key)
-    spread = F.pmod(F.xxhash64(*children.columns), F.lit(SPREAD)).cast("int")
-    dealt = children.withColumn("_part", spread)
-    pairs = pairs.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    met = dealt.join(pairs, (dealt[key] == pairs[CHILD_KEY]) & (dealt["_part"] == pairs["_part"]), "inner")
-    return met.select(*(dealt[c] for c in children.columns), PARENT_KEY)
+    met = children.join(pairs, children[key] == pairs[CHILD_KEY], "inner")
+    return met.select(*(children[c] for c in children.columns), PARENT_KEY)
 
 
 def nest_contains(
