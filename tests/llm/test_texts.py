@@ -81,6 +81,46 @@ def test_toxicity_is_learnt_from_positive_labels(spark):
     assert untaught.score("zorgle") < 1e-6
 
 
+def test_slope_of_the_corrected_risk():
+    rng = np.random.default_rng(5)
+    toxic, unlabelled = np.array([1, 1, 0, 0, 0, 1.0]), np.array([0, 0, 3, 1, 7, 2.0])
+    seen = set()
+    for _ in range(40):
+        totals, change = rng.normal(0, 3, 6), 1e-6 * np.eye(6)
+        of_toxic, of_clean, slope = toxicity.corrected_risk(totals, toxic, unlabelled, 0.3)
+        p = 1 / (1 + np.exp(-totals))
+        assert of_toxic == pytest.approx(0.3 * -np.log(p[[0, 1, 5]]).mean())
+        expected = np.average(-np.log(1 - p), weights=unlabelled) - 0.3 * -np.log(1 - p[[0, 1, 5]]).mean()
+        assert of_clean == pytest.approx(expected)
+
+        def risk(x):
+            a, b, _ = toxicity.corrected_risk(x, toxic, unlabelled, 0.3)
+            return a + b if of_clean >= 0 else -b
+
+        assert slope == pytest.approx([(risk(totals + d) - risk(totals - d)) / 2e-6 for d in change], abs=1e-5)
+        seen.add(of_clean >= 0)
+    assert seen == {True, False}
+
+
+def test_prior_that_the_unlabelled_text_can_hold():
+    toxic, unlabelled = np.array([1, 1, 0, 0.0]), np.array([0, 0, 1, 9.0])
+    assert toxicity.possible_prior(np.array([0, 1, 2]), toxic, unlabelled, 0.3) == pytest.approx(0.1)
+    assert toxicity.possible_prior(np.array([0, 2]), toxic, unlabelled, 0.3) == pytest.approx(0.2)
+    assert toxicity.possible_prior(np.array([0, 1, 2]), toxic, unlabelled, 0.05) == 0.05
+    assert toxicity.possible_prior(np.array([], int), toxic, unlabelled, 0.3) == 0.3
+
+
+def test_every_unlabelled_text_takes_part(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "UNLABELLED_SHARE", 30)
+    rows = [(i, "a brimble among words" if i % 4 == 0 else "plain words") for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    features = toxicity.Features(np.sort(toxicity.document_features("brimble plain")))
+    counts = toxicity.documents_with(table, features)
+    assert sorted(set(counts.tolist())) == [50, 150]
+    model = toxicity.train(table, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int"))
+    assert model.score("such a brimble") > 0.5 > model.score("plain words")
+
+
 def test_toxicity_of_a_rare_language_is_learnt(spark):
     rng = random.Random(7)
     # "zorgle" and "vrunkel" are insults made up for this test; 12 of 600 toxic documents are in the second language.
