@@ -17,12 +17,14 @@ from ledgernest import schemas
 from ledgernest.operators import (
     address_parsing,
     address_repairs as repairs,
+    households as groups,
     master,
     pieces,
     profile,
     quality,
     reconciliation,
     reports,
+    screening,
     selection,
     stats,
 )
@@ -259,6 +261,22 @@ def customer_master(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def households(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer with its household: all who share an address, directly or through others."""
+    return groups.households(
+        spark,
+        tables.read_customers(spark, folder),
+        tables.read_accounts(spark, folder),
+        tables.read_addresses(spark, folder),
+    )
+
+
+def screen_new_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of the CSV drop who probably exist already under another key, by their names."""
+    new = csv_lines.csv_records(tables.read_csv_lines(spark, folder), "customers")
+    return screening.screen_new_customers(new, tables.read_customers(spark, folder))
+
+
 def near_miss_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that match a customer only after trimming blanks and ignoring case."""
     return quality.near_miss_keys(
