@@ -368,8 +368,9 @@ def approx_input_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _csv_folders(spark: SparkSession, folder: str, job: str) -> csv_pipeline.CsvFolders:
-    root = run_folder(spark, job)
-    return csv_pipeline.CsvFolders(parsed=f"{root}/parsed_lines", rejected=f"{root}/rejected_lines")
+    # Users look for the rejected lines in the job's own folder; only this run's result reads the parsed ones.
+    rejected = job_folder(spark, job, folder) + "/rejected_lines"
+    return csv_pipeline.CsvFolders(parsed=run_folder(spark, job) + "/parsed_lines", rejected=rejected)
 
 
 def _csv_scan(spark: SparkSession, folder: str, kind: str) -> DataFrame:
