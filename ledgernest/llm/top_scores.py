@@ -105,13 +105,15 @@ def top_scores(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int
     root = run_folder(spark, "top_scores")
     integer_blocks(vectors, scale, VECTORS_PER_BLOCK).write.parquet(f"{root}/vectors")
     integer_blocks(vectors.where(is_query), scale, QUERIES_PER_BLOCK).write.parquet(f"{root}/queries")
+    stored = spark.read.parquet(f"{root}/vectors")
     # Vector blocks are dealt over so many shares, and every share gets all the queries.
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), stored.count()))
     queries = spark.read.parquet(f"{root}/queries").select(
         "size", F.col("ids").alias("query_ids"), F.col("parts").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
     )
-    blocks = spark.read.parquet(f"{root}/vectors").withColumn("share", F.pmod(F.xxhash64("block"), F.lit(shares)).cast("int"))
-    pairs = blocks.join(queries, ["size", "share"])
+    blocks = stored.withColumn("share", F.pmod(F.xxhash64("block"), F.lit(shares)).cast("int"))
+    # The planner sees neither the copies of the queries nor how well blocks were compressed: it must not broadcast them.
+    pairs = blocks.join(queries.hint("merge"), ["size", "share"])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, index = None, None

@@ -213,3 +213,10 @@ def test_top_scores_equal_brute_force(spark):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert got == want
+
+
+def test_queries_are_never_broadcast(spark):
+    table = spark.createDataFrame([(i, [i / 8, 1.0]) for i in range(4)], "vec_id long, embedding array<float>")
+    found = top_scores(spark, table, F.col("vec_id") == 0, k=2)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [1, 2]
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
