@@ -5,12 +5,12 @@ In substring mode a child row belongs to every parent whose key it
 NULL matches nothing). Written as ``join(..., child.contains(parent))`` Spark
 can only plan a nested loop over parents x children. Instead:
 
-1. take the distinct parent keys, counted per length (one small job; the
-   lengths are bounded by the longest key, and the count decides whether the
-   parent keys are broadcast);
-2. for every distinct child key, generate its distinct substrings of exactly
-   those lengths -- at most ``len(key)`` per length, and only keys, not rows
-   (plain generators; a repeated substring is kept at its first position);
+1. take the distinct parent keys and list how they begin, with the lengths of
+   those that begin so (a small table, as only the first letters count);
+2. for every distinct child key, look up what stands at each position in that
+   list, and only where a parent key may begin take the substrings of its
+   lengths -- only of keys, not rows, and before any shuffle (a repeated
+   substring is kept at its first position);
 3. equi-join the substrings to the parent keys, giving all
    ``(parent key, child key)`` pairs;
 4. join the pairs back to the child rows on the child key. The only side that can
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgernest.operators.joins import broadcast_if_small
@@ -34,21 +34,29 @@ from ledgernest.operators.quality import distinct_keys
 
 PARENT_KEY = "parent_key"
 CHILD_KEY = "child_key"
+# How many first letters of a parent key decide where it may stand in a child key.
+OPENING = 4
 
 
-def _distinct_substrings(child_keys: DataFrame, lengths: Column) -> DataFrame:
-    """``(child_key, parent_key)``: each distinct substring of a key whose length is in ``lengths``.
+def _distinct_substrings(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """``(child_key, parent_key)``: each distinct substring of a key that begins like a parent key of its length.
 
-    Plain generators and a substring projection, all code-generated: one row per
-    usable length, then one row per start position. A substring is kept only at
-    its first occurrence in the key, so no shuffle is needed to de-duplicate.
+    Plain generators and a substring projection: one row per start position, of
+    which few remain. A substring is kept only at its first occurrence in the
+    key, so no shuffle is needed to de-duplicate.
     """
-    child = F.col(CHILD_KEY)
-    n = F.col("_n")
-    per_length = child_keys.select(CHILD_KEY, F.explode(lengths).alias("_n")).where(n <= F.length(child))
-    starts = per_length.select(CHILD_KEY, "_n", F.explode(F.sequence(F.lit(1), F.length(child) - n + 1)).alias("_i"))
-    subs = starts.select(CHILD_KEY, "_i", F.substring(child, F.col("_i"), n).alias(PARENT_KEY))
-    return subs.where(F.position(F.col(PARENT_KEY), child) == F.col("_i")).select(CHILD_KEY, PARENT_KEY)
+    child, i, n = F.col(CHILD_KEY), F.col("_i"), F.col("_n")
+    begin = F.substring(PARENT_KEY, 1, OPENING).alias("_opening")
+    openings = parent_keys.groupBy(begin).agg(F.collect_set(F.length(PARENT_KEY)).alias("_lengths"))
+    # Keys shorter than an opening are openings themselves.
+    present = sorted(r["n"] for r in openings.select(F.length("_opening").alias("n")).distinct().collect())
+    sizes = F.array(*(F.lit(size) for size in present)).cast("array<int>")
+    starts = child_keys.select(CHILD_KEY, F.explode(F.sequence(F.lit(1), F.greatest(F.length(child), F.lit(1)))).alias("_i"))
+    sized = starts.select("*", F.explode(sizes).alias("_n")).where(i + n - 1 <= F.length(child))
+    opened = sized.select(CHILD_KEY, "_i", F.substring(child, i, n).alias("_opening")).join(broadcast_if_small(openings), "_opening")
+    found = opened.select(CHILD_KEY, "_i", F.explode("_lengths").alias("_n")).where(i + n - 1 <= F.length(child))
+    subs = found.select(CHILD_KEY, "_i", F.substring(child, i, n).alias(PARENT_KEY))
+    return subs.where(F.position(F.col(PARENT_KEY), child) == i).select(CHILD_KEY, PARENT_KEY)
 
 
 def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "customerId") -> DataFrame:
@@ -58,11 +66,8 @@ def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "custo
     """
     parent_keys = distinct_keys(parents, key).select(F.col(key).alias(PARENT_KEY))
     child_keys = distinct_keys(children, key).select(F.col(key).alias(CHILD_KEY))
-    # Only substrings as long as some parent key can match; there are no more lengths than the longest key has.
-    lengths = sorted(r["n"] for r in parent_keys.select(F.length(PARENT_KEY).alias("n")).distinct().collect())
-    wanted = F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>")
     parents_side = broadcast_if_small(parent_keys)
-    subs = _distinct_substrings(child_keys, wanted)
+    subs = _distinct_substrings(child_keys, parent_keys)
     return subs.join(parents_side, on=PARENT_KEY, how="inner").select(PARENT_KEY, CHILD_KEY)
 
 

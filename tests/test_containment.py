@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgernest.operators.containment import containment_pairs
+from ledgernest.operators.containment import CHILD_KEY, PARENT_KEY, _distinct_substrings, containment_pairs
 from ledgernest.plans.contains import account_summary_contains, contains_leakage
 
 PARENTS = ["C1", "C10", "1", "", "IND57", " IND5", None, "C1"]
@@ -56,3 +56,10 @@ def test_no_nested_loop_join(frames):
     parents, children = frames
     plan = account_summary_contains(parents, children)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_only_substrings_that_begin_like_a_parent_key(spark):
+    parents = spark.createDataFrame([("IND57",), ("IND0000057",), ("X",)], [PARENT_KEY])
+    children = spark.createDataFrame([("IND0000057",), ("7IND573 IND57",), ("57575757575757",)], [CHILD_KEY])
+    got = sorted(r.parent_key for r in _distinct_substrings(children, parents).select(PARENT_KEY).collect())
+    assert got == ["IND0000057", "IND57"]
