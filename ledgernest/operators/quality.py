@@ -3,8 +3,9 @@
 These explain what the nesting jobs leave out or would get wrong: rows that
 no customer owns, customers without children, keys held by several rows, and
 keys that only fail to match because of case or stray blanks. Every check is
-an anti/semi join or a two-level aggregation on keys, so a key that holds a
-third of all rows is reduced on the map side before any shuffle.
+an anti/semi join or a two-level aggregation on keys. But for the search for
+repeated keys, a key that holds a third of all rows is reduced on the map side
+before any shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from ledgernest.functions.aggregates import checked_sum
 from ledgernest.functions.keys import normal_key
 
+# About how many different keys a task holds in memory when hardly any is repeated.
+KEYS_PER_TASK = 250_000
+
 
 def distinct_keys(df: DataFrame, key: str = "customerId") -> DataFrame:
     """The distinct non-NULL values of ``key``, as one column ``key``."""
@@ -56,12 +60,14 @@ def repeated_keys(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Keys held by more than one row: ``n_rows`` and ``n_versions``.
 
     ``n_versions`` counts the distinct combinations of the ``version`` columns
-    among the key's rows, compared exactly with NULL equal to NULL. The first
-    aggregation collapses repeats of the same version on the map side.
+    among the key's rows, compared exactly with NULL equal to NULL. Hardly any
+    key is repeated, so the rows are shuffled by key first: aggregating them
+    before would fill a task's memory with all keys of a file and save nothing.
+    There are as many tasks as it takes for each to hold few keys.
     """
-    per_version = (
-        df.where(F.col(key).isNotNull()).groupBy(key, *version).agg(F.count(F.lit(1)).alias("_n"))
-    )
+    tasks = 1 + df.count() // KEYS_PER_TASK
+    by_key = df.where(F.col(key).isNotNull()).select(key, *version).repartition(tasks, key)
+    per_version = by_key.groupBy(key, *version).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_version.groupBy(key).agg(
         F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
     )

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgernest import jobs
+from ledgernest.operators.quality import repeated_keys
 from paths import ODD, SMALL
 
 
@@ -93,3 +94,11 @@ def test_file_order_spans_files_in_name_order(spark, tmp_path):
     accounts = tables.read_accounts_with_position(spark, str(tmp_path))
     row = account_summary_file_order(customers, accounts).first()
     assert [a.accountId for a in row.accounts] == ["A9", "A1", "A0", "A5"]
+
+
+def test_repeated_keys_are_counted_after_one_shuffle(spark):
+    rows = [("A", 1), ("A", 1), ("A", None), ("B", 2), (None, 3), (None, 3), ("C", None), ("C", None)]
+    found = repeated_keys(spark.createDataFrame(rows, "id string, n int"), "id", ["n"])
+    assert sorted(map(tuple, found.collect())) == [("A", 3, 2), ("C", 2, 1)]
+    # No task gathers the keys of a whole file before they are dealt out.
+    assert found._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
