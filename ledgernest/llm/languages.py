@@ -8,6 +8,7 @@ pieces, which the forward algorithm gives in one pass over its letters.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from math import log
@@ -20,16 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.llm.memory import Memory
-from ledgernest.llm.sampling import chance
+from ledgernest.sources.workspace import run_folder
 
 # Letters only: numerals such as "½" or "Ⅷ" tell no language.
 WORDS = regex.compile(r"\p{L}+")
-# Training documents taken of each language, about; whole texts.
-SAMPLE = 100
 ROUNDS = 3
-# Documents of each language that show how well its own texts fit, about. A text may lie this many times
-# as far below their median as their lowest hundredth does.
-RANGE_SAMPLE, RANGE = 400, 2.0
+# A text may fit its language this many times as far below the median of the language's own texts as their lowest hundredth does.
+RANGE = 2.0
+# Different words that a task counts before it hands them on.
+COUNTED_AT_ONCE = 200_000
 # What a piece counts beside its expected occurrences, and a letter outside the vocabulary.
 PRIOR, UNKNOWN = 0.01, 1e-7
 # Longer runs of letters are learnt from in stretches of this length, whose probabilities a number can hold.
@@ -129,60 +129,123 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
+def stretches(word: str) -> list[str]:
+    """The marked ``word`` in parts that are short enough to learn from."""
+    marked = "▁" + word
+    return [marked[at : at + STRETCH + 1] for at in range(0, len(marked), STRETCH + 1)]
+
+
+def expected_pieces(parts: Iterable[tuple[str, int]], index: dict[str, int], chances: list[float]) -> np.ndarray:
+    """How often each piece is expected in ``parts`` with their counts, over all segmentations."""
+    expected, longest = [0.0] * len(chances), max(map(len, index), default=1)
+    for part, count in parts:
+        size, paths = len(part), arcs(part, index, longest)
+        forward, backward = [1.0] + [0.0] * size, [0.0] * size + [1.0]
+        for start, end, piece in paths:
+            forward[end] += forward[start] * chances[piece]
+        for start, end, piece in reversed(paths):
+            backward[start] += backward[end] * chances[piece]
+        share = count / forward[-1]
+        for start, end, piece in paths:
+            expected[piece] += share * forward[start] * chances[piece] * backward[end]
+    return np.array(expected)
+
+
+def _first_chances(pieces: list[str]) -> list[float]:
+    return [1 / len(pieces)] * len(pieces) + [UNKNOWN]
+
+
+def _next_chances(expected: np.ndarray) -> list[float]:
+    known = expected[:-1] + PRIOR
+    return [*(known / known.sum()).tolist(), UNKNOWN]
+
+
 def piece_probabilities(words: Counter, pieces: list[str]) -> np.ndarray:
     """Expectation maximisation of one language's piece probabilities from its word counts.
 
     A word of more than ``STRETCH`` letters counts as several.
     """
-    index, longest = {piece: i for i, piece in enumerate(pieces)}, max(map(len, pieces), default=1)
-    parts: Counter = Counter()
-    for word, count in words.items():
-        marked = "▁" + word
-        for at in range(0, len(marked), STRETCH + 1):
-            parts[marked[at : at + STRETCH + 1]] += count
-    lattices = [(count, len(part), arcs(part, index, longest)) for part, count in parts.items()]
-    chances = [1 / len(pieces)] * len(pieces) + [UNKNOWN]
+    index, chances = {piece: i for i, piece in enumerate(pieces)}, _first_chances(pieces)
+    parts = [(part, count) for word, count in words.items() for part in stretches(word)]
     for _ in range(ROUNDS):
-        expected = [PRIOR] * len(pieces) + [0.0]
-        for count, size, paths in lattices:
-            forward, backward = [1.0] + [0.0] * size, [0.0] * size + [1.0]
-            for start, end, piece in paths:
-                forward[end] += forward[start] * chances[piece]
-            for start, end, piece in reversed(paths):
-                backward[start] += backward[end] * chances[piece]
-            share = count / forward[-1]
-            for start, end, piece in paths:
-                expected[piece] += share * forward[start] * chances[piece] * backward[end]
-        total = sum(expected[:-1])
-        chances = [x / total for x in expected[:-1]] + [UNKNOWN]
+        chances = _next_chances(expected_pieces(parts, index, chances))
     return np.array(chances)
 
 
-def _labelled(documents: DataFrame, sample: int) -> DataFrame:
-    """About ``sample`` labelled documents of each language, picked evenly by ``doc_id``."""
-    labelled = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    shares = labelled.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share"))
-    return labelled.join(F.broadcast(shares), "lang").where(chance("doc_id") < F.col("share"))  # one row per language
+def _labelled(documents: DataFrame) -> DataFrame:
+    return documents.select("text", "lang").where("text is not null and lang is not null")
+
+
+def _counted_parts(documents: DataFrame) -> DataFrame:
+    """``lang, part, n``: how often each part of a word stands in the labelled ``documents``; "" with 0 for every language."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def rows() -> pa.RecordBatch:
+            langs, parts = zip(*counts) if counts else ((), ())
+            values = [pa.array(langs, pa.string()), pa.array(parts, pa.string()), pa.array(counts.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(values, ["lang", "part", "n"])
+
+        for batch in batches:
+            for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
+                counts[lang, ""] += 0
+                for word, n in Counter(WORDS.findall(text.as_py().lower())).items():
+                    for part in stretches(word):
+                        counts[lang, part] += n
+                if len(counts) > COUNTED_AT_ONCE:
+                    yield rows()
+                    counts.clear()
+        yield rows()
+
+    return _labelled(documents).mapInArrow(counted, "lang string, part string, n long").groupBy("lang", "part").agg(F.sum("n").alias("n"))
 
 
-def train(documents: DataFrame, path: str, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of labelled ``documents``; rows with a null in either teach nothing.
+def train(documents: DataFrame, path: str) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of all labelled ``documents``; rows with a null in either teach nothing.
 
-    About ``sample`` whole documents of each language are brought to the
-    driver, picked evenly by ``doc_id``.
+    The words are counted once and stored. Each round of expectation
+    maximisation goes over them in parallel; only one sum for each piece and
+    language comes back.
     """
-    words: dict[str, Counter] = {}
-    for lang, text in _labelled(documents, sample).select("lang", "text").toLocalIterator():
-        words.setdefault(lang, Counter()).update(WORDS.findall(text.lower()))
-    pieces, languages = letter_pieces(path), sorted(words)
-    columns = [piece_probabilities(words[lang], pieces) for lang in languages]
+    spark, pieces = documents.sparkSession, letter_pieces(path)
+    index = {piece: i for i, piece in enumerate(pieces)}
+    stored = run_folder(spark, "languages") + "/words"
+    # Words take far longer than their size suggests, so they are dealt over all cores.
+    _counted_parts(documents).repartition(spark.sparkContext.defaultParallelism, "part").write.parquet(stored)
+    counts = spark.read.parquet(stored)
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    chances = {lang: _first_chances(pieces) for lang in languages}
+    for _ in range(ROUNDS if languages else 0):
+        shared = spark.sparkContext.broadcast((index, chances))  # as large as the vocabulary times the languages
+
+        def expected(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            own_index, own_chances = shared.value
+            sums = {lang: np.zeros(len(own_index) + 1) for lang in own_chances}
+            for batch in batches:
+                by_lang: dict[str, list[tuple[str, int]]] = {}
+                for lang, part, n in zip(*(column.to_pylist() for column in batch.columns)):
+                    by_lang.setdefault(lang, []).append((part, n))
+                for lang, parts in by_lang.items():
+                    sums[lang] += expected_pieces(parts, own_index, own_chances[lang])
+            for lang, values in sums.items():
+                found = np.flatnonzero(values)
+                columns = [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int32()), pa.array(values[found])]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "piece", "expected"])
+
+        sums = {lang: np.zeros(len(pieces) + 1) for lang in languages}
+        summed = counts.select("lang", "part", "n").mapInArrow(expected, "lang string, piece int, expected double")
+        for lang, piece, value in summed.groupBy("lang", "piece").agg(F.sum("expected")).toLocalIterator():
+            sums[lang][piece] = value
+        chances = {lang: _next_chances(values) for lang, values in sums.items()}
+    columns = [np.array(chances[lang]) for lang in languages]
     return LanguageModel(languages, pieces, np.column_stack(columns) if columns else np.zeros((len(pieces) + 1, 0)))
 
 
 def bounded(documents: DataFrame, model: LanguageModel) -> LanguageModel:
-    """``model`` with the lowest fits learnt from labelled ``documents``, so that it also knows text in none of its languages.
+    """``model`` with the lowest fits learnt from all labelled ``documents``, so that it also knows text in none of its languages.
 
-    Most of them should be others than those that the model was trained on,
+    Some of them should be others than those that the model was trained on,
     which fit it better. A few wrong labels do not move the limits.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)  # as large as the vocabulary times the languages
@@ -191,8 +254,8 @@ def bounded(documents: DataFrame, model: LanguageModel) -> LanguageModel:
     def fitted(texts: pa.Array, langs: pa.Array) -> pa.Array:
         return pa.array([shared.value.fit(x.as_py(), y.as_py()) for x, y in zip(texts, langs)], pa.float64())
 
-    fits = _labelled(documents, RANGE_SAMPLE).select("lang", fitted("text", "lang").alias("fit"))
-    found = {r.lang: r.at for r in fits.groupBy("lang").agg(F.percentile("fit", F.array(F.lit(0.01), F.lit(0.5))).alias("at")).collect()}
+    fits = _labelled(documents).select("lang", fitted("text", "lang").alias("fit"))
+    found = {r.lang: r.at for r in fits.groupBy("lang").agg(F.percentile_approx("fit", [0.01, 0.5], 10_000).alias("at")).collect()}
     lowest = []
     for lang in model.languages:
         low, middle = found.get(lang) or (float("-inf"), 0.0)

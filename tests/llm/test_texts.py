@@ -61,6 +61,16 @@ def test_languages_are_told_apart(spark):
     assert found[90].f == found[91].f == ("und", 0.0) and 0 <= found[92].f.score <= 1
 
 
+def test_languages_are_learnt_from_every_labelled_document(spark):
+    # Made-up words, each in one document only.
+    words = ["".join("bdklm"[int(d)] + "a" for d in f"{i:03d}" if d < "5") + "o" * (i % 7 + 1) for i in range(300)]
+    table = spark.createDataFrame([(i, word, "xx") for i, word in enumerate(words)], "doc_id long, text string, lang string")
+    path = tokenizer_file("piece_bpe_32k.model")
+    model = languages.train(table.repartition(3), path)
+    want = languages.piece_probabilities(Counter(words), languages.letter_pieces(path))
+    assert model.languages == ["xx"] and model.probabilities[:, 0] == pytest.approx(want)
+
+
 def test_forward_sum_equals_every_segmentation():
     pieces = ["a", "ab", "b", "▁", "▁a"]
     model = languages.LanguageModel(["xx"], pieces, np.array([[0.1], [0.2], [0.3], [0.15], [0.25], [1e-7]]))
