@@ -10,6 +10,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgernest.llm.memory import Memory
+
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 # Punctuation and symbols, but not the vowel signs of scripts that write them as marks of their own.
@@ -97,6 +99,7 @@ def quality(text: Column) -> Column:
 
     @F.arrow_udf(MEASURES)
     def measured(texts: pa.Array) -> pa.Array:
+        Memory.forget()  # these rules remember nothing, so that is of earlier jobs
         rows = [measure(x.as_py()) for x in texts]
         kinds = {name: pa.bool_() if name in ("base_failed", "kept") else pa.int64() for name in measure("")}
         return pa.StructArray.from_arrays([pa.array([r[n] for r in rows], k) for n, k in kinds.items()], list(kinds))
@@ -109,7 +112,8 @@ def clean_text(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def cleaned(texts: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else good_lines(x) for x in texts.to_pylist()], pa.string())
+        Memory.forget()
+        return pa.array((good_lines(x.as_py()) if x.is_valid else None for x in texts), pa.string())
 
     return cleaned.asNondeterministic()(text)
 
