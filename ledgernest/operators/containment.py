@@ -13,9 +13,10 @@ can only plan a nested loop over parents x children. Instead:
    substring is kept at its first position);
 3. equi-join the substrings to the parent keys, giving all
    ``(parent key, child key)`` pairs;
-4. join the pairs back to the child rows on the child key. The only side that can
-   have many rows of one key is that of the child rows, which adaptive execution
-   (``spark.sql.adaptive.skewJoin.enabled``, on by default) splits by size.
+4. join the pairs of different keys back to the child rows on the child key. The
+   only side that can have many rows of one key is that of the child rows, which
+   adaptive execution (``spark.sql.adaptive.skewJoin.enabled``, on by default)
+   splits by size. Where keys are equal, a row belongs to its own key as it is.
 
 Every step is a hash join or aggregation, so the work grows with the number of
 distinct keys times the key length, never with parents x children.
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from ledgernest.operators.joins import broadcast_if_small
 from ledgernest.operators.nesting import collect_children
 from ledgernest.operators.quality import distinct_keys
+from ledgernest.sources.workspace import run_folder
 
 PARENT_KEY = "parent_key"
 CHILD_KEY = "child_key"
@@ -59,8 +61,8 @@ def _distinct_substrings(child_keys: DataFrame, parent_keys: DataFrame) -> DataF
     return subs.where(F.position(F.col(PARENT_KEY), child) == i).select(CHILD_KEY, PARENT_KEY)
 
 
-def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "customerId") -> DataFrame:
-    """All ``(parent_key, child_key)`` with the child key containing the parent key.
+def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "customerId", equal: bool = True) -> DataFrame:
+    """All ``(parent_key, child_key)`` with the child key containing the parent key, those of ``equal`` keys only if asked for.
 
     Both inputs only need the column ``key``; repeats and NULLs are ignored.
     """
@@ -68,12 +70,20 @@ def containment_pairs(parents: DataFrame, children: DataFrame, key: str = "custo
     child_keys = distinct_keys(children, key).select(F.col(key).alias(CHILD_KEY))
     parents_side = broadcast_if_small(parent_keys)
     subs = _distinct_substrings(child_keys, parent_keys)
+    if not equal:
+        subs = subs.where(F.col(PARENT_KEY) != F.col(CHILD_KEY))
     return subs.join(parents_side, on=PARENT_KEY, how="inner").select(PARENT_KEY, CHILD_KEY)
 
 
-def contained_rows(parents: DataFrame, children: DataFrame, key: str = "customerId") -> DataFrame:
-    """Every child row once per parent key it contains, with ``parent_key`` added."""
-    pairs = containment_pairs(parents, children, key)
+def leaked_rows(parents: DataFrame, children: DataFrame, key: str = "customerId") -> DataFrame:
+    """Child rows that contains-matching adds beyond equality, once per parent key, with ``parent_key`` added.
+
+    The pairs of different keys are stored, as they are mostly few enough to be broadcast.
+    """
+    spark = children.sparkSession
+    stored = run_folder(spark, "containment") + "/pairs"
+    containment_pairs(parents, children, key, equal=False).write.parquet(stored)
+    pairs = broadcast_if_small(spark.read.parquet(stored))
     met = children.join(pairs, children[key] == pairs[CHILD_KEY], "inner")
     return met.select(*(children[c] for c in children.columns), PARENT_KEY)
 
@@ -86,13 +96,13 @@ def nest_contains(
     order: Sequence[str],
     key: str = "customerId",
 ) -> DataFrame:
-    """One row per parent key with children: ``key`` and the ordered array ``name``."""
-    rows = contained_rows(parents, children, key)
+    """One row per key with children: ``key`` and the ordered array ``name``.
+
+    Keys that are no parent's are left in, with their own rows: joining the
+    arrays to the parents drops them, without a join of the child rows before.
+    """
+    own = children.withColumn(PARENT_KEY, F.col(key))
+    rows = own.unionByName(leaked_rows(parents, children, key))
     nested = collect_children(rows, PARENT_KEY, name, fields, order)
     return nested.withColumnRenamed(PARENT_KEY, key)
 
-
-def leaked_rows(parents: DataFrame, children: DataFrame, key: str = "customerId") -> DataFrame:
-    """Child rows matched to a parent key that contains-matching adds beyond equality."""
-    rows = contained_rows(parents, children, key)
-    return rows.where(F.col(PARENT_KEY) != F.col(key))

@@ -58,6 +58,11 @@ def test_no_nested_loop_join(frames):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_account_rows_are_not_shuffled_to_find_few_leaked_ones(frames):
+    plan = contains_leakage(*frames)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_only_substrings_that_begin_like_a_parent_key(spark):
     parents = spark.createDataFrame([("IND57",), ("IND0000057",), ("X",)], [PARENT_KEY])
     children = spark.createDataFrame([("IND0000057",), ("7IND573 IND57",), ("57575757575757",)], [CHILD_KEY])
