@@ -7,8 +7,8 @@ pieces, which the forward algorithm gives in one pass over its letters.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from math import log
@@ -20,7 +20,6 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgernest.llm.memory import Memory
 from ledgernest.sources.workspace import run_folder
 
 # Letters only: numerals such as "½" or "Ⅷ" tell no language.
@@ -28,13 +27,14 @@ WORDS = regex.compile(r"\p{L}+")
 ROUNDS = 3
 # A text may fit its language this many times as far below the median of the language's own texts as their lowest hundredth does.
 RANGE = 2.0
-# Different words that a task counts before it hands them on.
-COUNTED_AT_ONCE = 200_000
+# Different runs without white space that a task counts or numbers before it hands them on, and words that it cuts together.
+COUNTED_AT_ONCE, WORDS_AT_ONCE = 300_000, 5_000
 # What a piece counts beside its expected occurrences, and a letter outside the vocabulary.
 PRIOR, UNKNOWN = 0.01, 1e-7
 # Longer runs of letters are learnt from in stretches of this length, whose probabilities a number can hold.
 STRETCH = 30
-REMEMBERED_WORDS = 400_000
+# About what a letter makes a word less likely; a power of two, so that nothing is rounded.
+LETTER = 2.0**16
 UNDETERMINED = "und"
 
 
@@ -59,6 +59,112 @@ def arcs(word: str, index: dict[str, int], longest: int) -> list[tuple[int, int,
     return found
 
 
+class _Numbers(dict):
+    """Consecutive numbers for what is looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+class PieceTrie:
+    """The vocabulary as a trie in arrays, which finds the pieces of many words at once."""
+
+    def __init__(self, pieces: list[str]):
+        letters = sorted({letter for piece in pieces for letter in piece})
+        codes = {letter: code for code, letter in enumerate(letters)}
+        edges, ends = {-1: 0}, [-1]
+        for number, piece in enumerate(pieces):
+            node = 0
+            for letter in piece:
+                edge = node * len(letters) + codes[letter]
+                if edge not in edges:
+                    edges[edge] = len(ends)
+                    ends.append(-1)
+                node = edges[edge]
+            ends[node] = number
+        self.letters = np.array([0, *map(ord, letters)], np.uint32)
+        self.edges = np.array(sorted(edges))
+        self.targets = np.array([edges[edge] for edge in self.edges.tolist()])
+        self.ends = np.array(ends)
+        self.sizes = np.array([*map(len, pieces), 1])
+
+    def scaled(self, chances: np.ndarray) -> np.ndarray:
+        """``chances`` of pieces, a row each, times ``LETTER`` for every letter, so that products over a word stay in range."""
+        return (np.asarray(chances).T * LETTER**self.sizes).T
+
+    def _walk(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and number of every piece; a letter that is none has the number after the last."""
+        unknown, here, node, found = np.ones(len(codes), bool), np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        for length in range(1, int(self.sizes.max()) + 1):
+            going = left[here] >= length
+            here, node = here[going], node[going]
+            code = codes[here + length - 1]
+            edge = node * (len(self.letters) - 1) + code
+            place = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+            met = (self.edges[place] == edge) & (code >= 0)
+            here, node = here[met], self.targets[place[met]]
+            whole = self.ends[node] >= 0
+            found.append((here[whole], np.full(whole.sum(), length), self.ends[node[whole]]))
+            if length == 1:
+                unknown[here[whole]] = False
+        alone = np.flatnonzero(unknown)
+        found.append((alone, np.ones(len(alone), np.int64), np.full(len(alone), len(self.sizes) - 1)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def segmentations(self, words: list[str]) -> Segmentations:
+        """All ways to cut ``words`` of one letter or more into pieces."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        place = np.minimum(np.searchsorted(self.letters, letters), len(self.letters) - 1)
+        codes = np.where(self.letters[place] == letters, place - 1, -1)
+        owners, lasts = np.repeat(np.arange(len(words)), lengths), np.cumsum(lengths)
+        at = np.arange(len(letters)) - (lasts - lengths)[owners]
+        starts, sizes, pieces = self._walk(codes, lengths[owners] - at)
+        step = at[starts] * (int(self.sizes.max()) + 1) + sizes
+        order = np.argsort(step, kind="stable")
+        bounds = [*np.flatnonzero(np.diff(step[order], prepend=-1)).tolist(), len(order)]
+        starts, sizes, pieces = starts[order], sizes[order], pieces[order]
+        # A word has one place more than letters.
+        owner = owners[starts]
+        return Segmentations(lengths, lasts + np.arange(len(words)), starts + owner, starts + owner + sizes, pieces, owner, bounds)
+
+
+@dataclass(frozen=True)
+class Segmentations:
+    """The pieces within many words, as arcs between places.
+
+    ``bounds`` part the arcs into steps, by their start in the word and their
+    length. No two of a step meet, and what a step starts from is complete.
+    """
+
+    lengths: np.ndarray
+    lasts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+    owners: np.ndarray
+    bounds: list[int]
+
+    def forward(self, chances: np.ndarray) -> np.ndarray:
+        """What all ways to each place add up to; ``chances`` are those of :meth:`PieceTrie.scaled`."""
+        sums = np.zeros((self.lasts[-1] + 1, *chances.shape[1:]))
+        sums[self.lasts - self.lengths] = 1
+        for a, b in zip(self.bounds, self.bounds[1:]):
+            ends = self.ends[a:b]
+            sums[ends] = sums.take(ends, 0) + sums.take(self.starts[a:b], 0) * chances.take(self.pieces[a:b], 0)
+        return sums
+
+    def expected(self, counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the words, which occur ``counts`` times."""
+        forward, backward, chance = self.forward(chances), np.zeros(self.lasts[-1] + 1), chances[self.pieces]
+        backward[self.lasts] = 1
+        for a, b in reversed(list(zip(self.bounds, self.bounds[1:]))):
+            backward[self.starts[a:b]] += backward[self.ends[a:b]] * chance[a:b]
+        share = counts / forward[self.lasts]
+        return np.bincount(self.pieces, share[self.owners] * (forward[self.starts] * chance * backward[self.ends]), len(chances))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Piece probabilities per language: one row per piece, the last for unknown letters.
@@ -84,8 +190,12 @@ class LanguageModel:
         return max(map(len, self.pieces), default=1)
 
     @cached_property
-    def _remembered(self) -> Memory:
-        return Memory(lambda word: np.array(self.word_scores(word)).tobytes(), REMEMBERED_WORDS, f"languages of {id(self)}")
+    def _trie(self) -> PieceTrie:
+        return PieceTrie(self.pieces)
+
+    @cached_property
+    def _scaled(self) -> np.ndarray:
+        return self._trie.scaled(self.probabilities)
 
     def word_scores(self, word: str) -> list[float]:
         """Log probability of ``word`` in each language, over all its segmentations."""
@@ -107,26 +217,62 @@ class LanguageModel:
             scores.append(log(forward[-1]) + scale)
         return scores
 
-    def _totals(self, words: list[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._remembered.__getitem__, words))).reshape(len(words), -1).sum(axis=0)
+    def scores(self, words: list[str]) -> np.ndarray:
+        """:meth:`word_scores` of all ``words``, a row each."""
+        scores = np.zeros((len(words), len(self.languages)))
+        short = [i for i, word in enumerate(words) if len(word) <= STRETCH]
+        for some in (short[at : at + WORDS_AT_ONCE] for at in range(0, len(short), WORDS_AT_ONCE)):
+            cut = self._trie.segmentations(["▁" + words[i] for i in some])
+            scores[some] = np.log(cut.forward(self._scaled)[cut.lasts]) - (cut.lengths * log(LETTER))[:, None]
+        for i, word in enumerate(words):
+            if len(word) > STRETCH:
+                scores[i] = self.word_scores(word)
+        return scores
 
-    def fit(self, text: str, lang: str) -> float | None:
-        """Mean log probability per letter of ``text`` in ``lang``; None for text without letters or an unknown language."""
-        words = WORDS.findall(text.lower())
-        if not words or lang not in self.languages:
-            return None
-        return float(self._totals(words)[self.languages.index(lang)]) / sum(map(len, words))
+    def _summed(self, runs: Iterable[str], texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, int]]:
+        words, found = _Numbers(), [WORDS.findall(run) for run in runs]
+        owners = np.repeat(np.arange(len(found)), [len(x) for x in found])
+        numbers = np.fromiter((words[word] for x in found for word in x), np.int64, len(owners))
+        table = np.column_stack([self.scores(list(words)), np.fromiter(map(len, words), np.int64, len(words))])
+        by_run = np.column_stack([np.bincount(owners, column[numbers], len(found)) for column in table.T])
+        for text in texts:
+            *total, letters = by_run[text].sum(axis=0)
+            yield np.array(total), int(letters)
+
+    def totals(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, int]]:
+        """Each text's log probability in every language, and how many letters it has.
+
+        Texts are cut at white space first. What lies between is looked at once for many texts.
+        """
+        runs, held = _Numbers(), []
+        for text in texts:
+            split = text.lower().split()
+            held.append(np.fromiter(map(runs.__getitem__, split), np.int32, len(split)))
+            if len(runs) > COUNTED_AT_ONCE:
+                yield from self._summed(runs, held)
+                runs, held = _Numbers(), []
+        yield from self._summed(runs, held)
+
+    def fits(self, texts: Iterable[str], langs: Iterable[str]) -> list[float | None]:
+        """Mean log probability per letter of each text in its language; None for text without letters or an unknown language."""
+        places = {lang: i for i, lang in enumerate(self.languages)}
+        found = zip(self.totals(texts), langs)
+        return [float(total[places[lang]]) / letters if letters and lang in places else None for (total, letters), lang in found]
+
+    def identify_all(self, texts: Iterable[str]) -> list[tuple[str, float]]:
+        """Each text's likeliest language and its probability; ``und`` and 0 for text without letters or in no known language."""
+        found = []
+        for total, letters in self.totals(texts):
+            best = int(np.argmax(total)) if letters and self.languages else None
+            if best is None or (self.lowest_fits and total[best] < self.lowest_fits[best] * letters):
+                found.append((UNDETERMINED, 0.0))
+            else:
+                found.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return found
 
     def identify(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for text without letters or in no known language."""
-        words = WORDS.findall(text.lower())
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        total = self._totals(words)
-        best = int(np.argmax(total))
-        if self.lowest_fits and total[best] < self.lowest_fits[best] * sum(map(len, words)):
-            return UNDETERMINED, 0.0
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        """:meth:`identify_all` for one text."""
+        return self.identify_all([text])[0]
 
 
 def stretches(word: str) -> list[str]:
@@ -135,20 +281,14 @@ def stretches(word: str) -> list[str]:
     return [marked[at : at + STRETCH + 1] for at in range(0, len(marked), STRETCH + 1)]
 
 
-def expected_pieces(parts: Iterable[tuple[str, int]], index: dict[str, int], chances: list[float]) -> np.ndarray:
+def expected_pieces(parts: Sequence[tuple[str, int]], trie: PieceTrie, chances: Sequence[float]) -> np.ndarray:
     """How often each piece is expected in ``parts`` with their counts, over all segmentations."""
-    expected, longest = [0.0] * len(chances), max(map(len, index), default=1)
-    for part, count in parts:
-        size, paths = len(part), arcs(part, index, longest)
-        forward, backward = [1.0] + [0.0] * size, [0.0] * size + [1.0]
-        for start, end, piece in paths:
-            forward[end] += forward[start] * chances[piece]
-        for start, end, piece in reversed(paths):
-            backward[start] += backward[end] * chances[piece]
-        share = count / forward[-1]
-        for start, end, piece in paths:
-            expected[piece] += share * forward[start] * chances[piece] * backward[end]
-    return np.array(expected)
+    expected, scaled = np.zeros(len(chances)), trie.scaled(chances)
+    parts = [(part, count) for part, count in parts if part]
+    for at in range(0, len(parts), WORDS_AT_ONCE):
+        words, counts = zip(*parts[at : at + WORDS_AT_ONCE])
+        expected += trie.segmentations(list(words)).expected(np.array(counts), scaled)
+    return expected
 
 
 def _first_chances(pieces: list[str]) -> list[float]:
@@ -165,10 +305,10 @@ def piece_probabilities(words: Counter, pieces: list[str]) -> np.ndarray:
 
     A word of more than ``STRETCH`` letters counts as several.
     """
-    index, chances = {piece: i for i, piece in enumerate(pieces)}, _first_chances(pieces)
+    trie, chances = PieceTrie(pieces), _first_chances(pieces)
     parts = [(part, count) for word, count in words.items() for part in stretches(word)]
     for _ in range(ROUNDS):
-        chances = _next_chances(expected_pieces(parts, index, chances))
+        chances = _next_chances(expected_pieces(parts, trie, chances))
     return np.array(chances)
 
 
@@ -180,23 +320,25 @@ def _counted_parts(documents: DataFrame) -> DataFrame:
     """``lang, part, n``: how often each part of a word stands in the labelled ``documents``; "" with 0 for every language."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            langs, parts = zip(*counts) if counts else ((), ())
-            values = [pa.array(langs, pa.string()), pa.array(parts, pa.string()), pa.array(counts.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(values, ["lang", "part", "n"])
+        runs: defaultdict[str, Counter] = defaultdict(Counter)
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for lang, counts in runs.items():
+                parts = Counter({"": 0})
+                for run, n in counts.items():
+                    for word in WORDS.findall(run):
+                        for part in stretches(word):
+                            parts[part] += n
+                values = [pa.array([lang] * len(parts), pa.string()), pa.array(parts, pa.string()), pa.array(parts.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(values, ["lang", "part", "n"])
 
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
-                counts[lang, ""] += 0
-                for word, n in Counter(WORDS.findall(text.as_py().lower())).items():
-                    for part in stretches(word):
-                        counts[lang, part] += n
-                if len(counts) > COUNTED_AT_ONCE:
-                    yield rows()
-                    counts.clear()
-        yield rows()
+                runs[lang].update(text.as_py().lower().split())
+                if sum(map(len, runs.values())) > COUNTED_AT_ONCE:
+                    yield from rows()
+                    runs.clear()
+        yield from rows()
 
     return _labelled(documents).mapInArrow(counted, "lang string, part string, n long").groupBy("lang", "part").agg(F.sum("n").alias("n"))
 
@@ -209,7 +351,7 @@ def train(documents: DataFrame, path: str) -> LanguageModel:
     language comes back.
     """
     spark, pieces = documents.sparkSession, letter_pieces(path)
-    index = {piece: i for i, piece in enumerate(pieces)}
+    trie = PieceTrie(pieces)
     stored = run_folder(spark, "languages") + "/words"
     # Words take far longer than their size suggests, so they are dealt over all cores.
     _counted_parts(documents).repartition(spark.sparkContext.defaultParallelism, "part").write.parquet(stored)
@@ -217,17 +359,17 @@ def train(documents: DataFrame, path: str) -> LanguageModel:
     languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
     chances = {lang: _first_chances(pieces) for lang in languages}
     for _ in range(ROUNDS if languages else 0):
-        shared = spark.sparkContext.broadcast((index, chances))  # as large as the vocabulary times the languages
+        shared = spark.sparkContext.broadcast((trie, chances))  # as large as the vocabulary times the languages
 
         def expected(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own_index, own_chances = shared.value
-            sums = {lang: np.zeros(len(own_index) + 1) for lang in own_chances}
+            own_trie, own_chances = shared.value
+            sums = {lang: np.zeros(len(own_trie.sizes)) for lang in own_chances}
             for batch in batches:
                 by_lang: dict[str, list[tuple[str, int]]] = {}
                 for lang, part, n in zip(*(column.to_pylist() for column in batch.columns)):
                     by_lang.setdefault(lang, []).append((part, n))
                 for lang, parts in by_lang.items():
-                    sums[lang] += expected_pieces(parts, own_index, own_chances[lang])
+                    sums[lang] += expected_pieces(parts, own_trie, own_chances[lang])
             for lang, values in sums.items():
                 found = np.flatnonzero(values)
                 columns = [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int32()), pa.array(values[found])]
@@ -252,7 +394,7 @@ def bounded(documents: DataFrame, model: LanguageModel) -> LanguageModel:
 
     @F.arrow_udf("double")
     def fitted(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        return pa.array([shared.value.fit(x.as_py(), y.as_py()) for x, y in zip(texts, langs)], pa.float64())
+        return pa.array(shared.value.fits((x.as_py() for x in texts), langs.to_pylist()), pa.float64())
 
     fits = _labelled(documents).select("lang", fitted("text", "lang").alias("fit"))
     found = {r.lang: r.at for r in fits.groupBy("lang").agg(F.percentile_approx("fit", [0.01, 0.5], 10_000).alias("at")).collect()}
@@ -269,7 +411,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def identified(texts: pa.Array) -> pa.Array:
-        found = [shared.value.identify(x.as_py()) for x in texts]
+        found = shared.value.identify_all(x.as_py() for x in texts)
         return pa.StructArray.from_arrays(
             [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())], ["lang", "score"]
         )
