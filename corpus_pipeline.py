@@ -27,8 +27,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     ``n_chars``, where there is one, becomes the length of what is left.
     """
-    kept = _kept(docs, quality.quality(F.col("text")), "verdict.kept")
-    cleaned = kept.withColumn("text", quality.clean_text(F.col("text")))
+    cleaned = docs.withColumn("text", quality.clean_if_kept(F.col("text"))).where("text IS NOT NULL")
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -118,6 +118,18 @@ def clean_text(text: Column) -> Column:
     return cleaned.asNondeterministic()(text)
 
 
+def clean_if_kept(text: Column) -> Column:
+    """:func:`clean_text` of texts that :func:`quality` keeps, null for all others; one Python worker does both."""
+
+    @F.arrow_udf("string")
+    def cleaned(texts: pa.Array) -> pa.Array:
+        Memory.forget()
+        values = (x.as_py() or "" for x in texts)
+        return pa.array((good_lines(x) if measure(x)["kept"] else None for x in values), pa.string())
+
+    return cleaned.asNondeterministic()(text)
+
+
 def good_lines(text: str) -> str:
     """The lines of ``text`` that pass, blank ones included, each filled line once."""
     seen: set[str] = set()

@@ -37,6 +37,8 @@ def test_quality_counts_and_verdicts(spark):
     assert rows[6].n_repeat_words == 120 and rows[4].n_symbols == 79
     cleaned = [r[0] for r in table.orderBy("doc_id").select(quality.clean_text(F.col("text"))).collect()]
     assert cleaned[0] is None and cleaned[3:6] == [prose] * 3
+    both = [r[0] for r in table.orderBy("doc_id").select(quality.clean_if_kept(F.col("text"))).collect()]
+    assert both == [text if row.kept else None for text, row in zip(cleaned, rows)]
     assert quality.repeated_words(b"a b c d a b c e".split()) == 6
 
 
@@ -78,6 +80,18 @@ def test_forward_sum_equals_every_segmentation():
     assert model.word_scores("ab")[0] == pytest.approx(math.log(want))
 
 
+def test_words_scored_together_equal_words_scored_alone():
+    rng = random.Random(5)
+    pieces = ["a", "ab", "ba", "b", "bab", "▁a", "▁ab"]
+    chances = np.array([[rng.random(), rng.random() / 1e6] for _ in pieces] + [[1e-7, 1e-7]])
+    model = languages.LanguageModel(["xx", "yy"], pieces, chances)
+    # Made-up words, some with letters outside the vocabulary and some longer than a stretch.
+    words = ["".join(rng.choices("abcß漢", [9, 9, 1, 1, 1], k=rng.randint(1, 60))) for _ in range(300)]
+    assert model.scores(words) == pytest.approx(np.array([model.word_scores(word) for word in words]))
+    texts = [f"{one}, {two}! 12" for one, two in zip(words, words[1:])]
+    assert model.identify_all([*texts, "", "12"]) == [*map(model.identify, texts), ("und", 0.0), ("und", 0.0)]
+
+
 def test_toxicity_is_learnt_from_positive_labels(spark):
     rng = random.Random(3)
     # "zorgle" is an insult made up for this test.
