@@ -24,16 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.llm.packed_numbers import EliasFano, mapped, pack, unpack
-from ledgernest.sources.workspace import run_folder
+from ledgernest.sources.workspace import freed_shuffles, run_folder
 
 WEIGHT = 1000
 # Code 0 stands for what was not seen; the others lie evenly on a logarithmic scale down to e**-LOWEST.
 CODES, LOWEST = 65535, 45.0
 BLOCK_TOKENS, TOKENS_PER_SHARE = 1_000_000, 4_000_000
-END = 0
+# How many successors are looked up in a trie at once.
+LOOKUPS = 1 << 20
 
-BLOCKS = "block long, n_tokens long, doc_ids binary, lengths binary, held_out binary, hashes binary, tokens binary"
-# Kind 0 answers for words, 1 for pairs, 2 for triples: ids has word numbers or codes.
+# Words are numbered in ascending order of their hashes, so those of one share stand together.
+BLOCKS = "block long, n_tokens long, n_starts long, doc_ids binary, lengths binary, held_out binary, hashes binary, tokens binary"
+QUESTIONS = "share int, block long, contexts binary, words binary, counts binary, context_counts binary"
+# Kind 0 answers for words, 1 for pairs, 2 for triples: ids has steps between word numbers, or codes.
 ANSWERS = "block long, kind int, share int, ids binary, counts binary, numbers binary"
 
 
@@ -91,24 +94,31 @@ def _batch(schema: str, rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(v, kinds[k]) for v, (_, k) in zip(values, columns)], [n for n, _ in columns])
 
 
+def _word_shares(hashes: np.ndarray, shares: int) -> np.ndarray:
+    """The share that counts each word: an equal range of hashes for each."""
+    return (hashes >> 31) * shares >> 32
+
+
 def token_blocks(documents: DataFrame) -> DataFrame:
     """Documents (doc_id, text, held_out) as blocks of word numbers, with each distinct word's hash."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, rows = TaskContext.get().partitionId() << 32, 0, []
-        words = _LocalWords({b"": END})
+        words = _LocalWords()
 
         def closed() -> Iterator[pa.RecordBatch]:
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) >> np.uint64(1)
+            hashes = (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) >> np.uint64(1)).astype(np.int64)
+            order, rank = _ranked(hashes)
             doc_ids, flags, tokens = zip(*rows)
             row = (
                 block,
                 held,
+                len(flags) - sum(flags),
                 np.array(doc_ids, np.int64).tobytes(),
                 pack(np.array([len(t) for t in tokens])),
                 np.array(flags, np.uint8).tobytes(),
-                hashes.tobytes(),
-                pack(np.concatenate(tokens)),
+                pack(np.diff(hashes[order], prepend=0)),
+                pack(rank[np.concatenate(tokens)]),
             )
             return iter(_batch(BLOCKS, [row]).to_batches())
 
@@ -119,7 +129,7 @@ def token_blocks(documents: DataFrame) -> DataFrame:
                 held += len(split)
                 if held >= BLOCK_TOKENS:
                     yield from closed()
-                    block, held, rows, words = block + 1, 0, [], _LocalWords({b"": END})
+                    block, held, rows, words = block + 1, 0, [], _LocalWords()
         if rows:
             yield from closed()
 
@@ -131,21 +141,18 @@ class _Block:
 
     def __init__(self, row: dict, answers: list[dict] = ()):
         self.number = row["block"]
-        self.hashes = np.frombuffer(row["hashes"], np.uint64).astype(np.int64)
         self.tokens, self.lengths = unpack(row["tokens"]), unpack(row["lengths"])
         self.doc_ids = np.frombuffer(row["doc_ids"], np.int64)
         self.held_out = np.frombuffer(row["held_out"], np.uint8).astype(bool)
         self.training = np.repeat(~self.held_out, self.lengths)
-        self.ids, self.counts = (np.zeros(len(self.hashes), np.int64) for _ in range(2))
-        if answers:
-            shares = self.hashes % answers[0]["shares"]
-            for answer in (x for x in answers if x["kind"] == 0):
-                own = shares == answer["share"]
-                self.ids[own], self.counts[own] = unpack(answer["ids"]), unpack(answer["counts"])
+        words = sorted((x for x in answers if x["kind"] == 0), key=lambda x: x["share"])
+        if words:
+            self.ids = np.concatenate([np.cumsum(unpack(x["ids"])) * x["shares"] + x["share"] for x in words])
+            self.counts = np.concatenate([unpack(x["counts"]) for x in words])
 
-    def word_counts(self) -> np.ndarray:
-        """How often each word occurs in this block's training documents."""
-        return np.bincount(self.tokens[self.training], minlength=len(self.hashes))
+    def word_counts(self, words: int) -> np.ndarray:
+        """How often each of the block's ``words`` occurs in its training documents."""
+        return np.bincount(self.tokens[self.training], minlength=words)
 
     def after(self, places: np.ndarray, numbers: np.ndarray, totals: np.ndarray, tokens: int, shares: int):
         """Distinct words after a context as (context, word, training count, context count, share), and each token's place there.
@@ -176,8 +183,8 @@ class _Block:
         *_, counts, _, dealt, place = pairs
         numbers, totals, by_share = np.zeros(len(dealt), np.int64), counts.copy(), dict(_grouped(dealt, shares))
         for answer in (x for x in answers if x["kind"] == 1):
-            own = by_share[answer["share"]]
-            numbers[own] = unpack(answer["numbers"])
+            own, steps = by_share[answer["share"]], unpack(answer["numbers"])
+            numbers[own] = np.where(steps > 0, (np.cumsum(steps) - 1) * shares + answer["share"] + 1, 0)
             totals[own[numbers[own] > 0]] = unpack(answer["counts"])
         return self.after(place, np.append(0, numbers), np.append(0, totals), tokens, shares)
 
@@ -208,6 +215,48 @@ def _grouped(values: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarray]
             yield share, order[edges[share] : edges[share + 1]]
 
 
+def questions(block: int, rows: tuple, places: np.ndarray, shares: int) -> pa.Table:
+    """What a block asks each share: its rows of :meth:`_Block.after` at ``places``, as steps between contexts and so on."""
+    contexts, word, counts, context_counts, dealt = (x[places] for x in rows[:5])
+    asked_for = []
+    for share, at in _grouped(dealt, shares):
+        steps = np.diff(contexts[at], prepend=-1)
+        asked_for.append((share, block, pack(steps), pack(word[at]), pack(counts[at]), pack(context_counts[at[steps > 0]])))
+    return _batch(QUESTIONS, asked_for)
+
+
+def count_after(group: pa.Table, kind: int) -> pa.Table:
+    """Answers of one share to the :func:`questions` of all blocks."""
+    rows, share = group.to_pylist(), group["share"][0].as_py()
+    steps, words, counts, totals = ([unpack(r[c]) for r in rows] for c in ("contexts", "words", "counts", "context_counts"))
+    context_counts = np.concatenate([t[np.cumsum(s > 0) - 1] for s, t in zip(steps, totals)])
+    contexts, word, counts = np.concatenate([np.cumsum(s) - 1 for s in steps]), np.concatenate(words), np.concatenate(counts)
+    order = np.lexsort((word, contexts))
+    contexts, word = contexts[order], word[order]
+    seen = np.flatnonzero(counts[order])
+    first = seen[(np.diff(contexts[seen], prepend=-1) != 0) | (np.diff(word[seen], prepend=-1) != 0)]
+    summed = np.add.reduceat(counts[order], first) if len(first) else first
+    trie = Trie(contexts[first], word[first], quantised(summed / (context_counts[order[first]] + WEIGHT)))
+    # All blocks' questions are looked up together and in order, so that each part of the trie is decoded about once.
+    places = np.empty(len(order), np.int64)
+    for at in range(0, len(order), LOOKUPS):
+        places[order[at : at + LOOKUPS]] = trie.find(contexts[at : at + LOOKUPS], word[at : at + LOOKUPS])
+    # The last one is for what was not seen.
+    codes, summed = np.append(trie.codes, 0), np.append(summed, 0)
+    blocks_with = np.bincount(places % len(summed), minlength=len(summed))
+    blocks_with[-1] = 0
+    answers = []
+    for row, at in zip(rows, np.split(places, np.cumsum([len(s) for s in steps])[:-1])):
+        more = (None, None)
+        if kind == 1:
+            shared = blocks_with[at] > 1
+            numbers = np.zeros(len(at), np.int64)
+            numbers[shared] = np.diff(at[shared], prepend=-1)
+            more = pack(summed[at[shared]]), pack(numbers)
+        answers.append((row["block"], kind, share, pack(codes[at]), *more))
+    return _batch(ANSWERS, answers)
+
+
 def log_probabilities(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Log10 probabilities of every document (doc_id, text, held_out), learnt from those not held out.
 
@@ -218,87 +267,52 @@ def log_probabilities(spark: SparkSession, documents: DataFrame) -> DataFrame:
     root = run_folder(spark, "word_model")
     token_blocks(documents).write.parquet(f"{root}/blocks")
     blocks = spark.read.parquet(f"{root}/blocks")
-    all_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
+    all_tokens, starts = (x or 0 for x in blocks.agg(F.sum("n_tokens"), F.sum("n_starts")).first())
     shares = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-all_tokens // TOKENS_PER_SHARE))
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block = _Block(row)
-                counts = block.word_counts()
-                starts = int((~block.held_out).sum())
+                hashes = np.cumsum(unpack(row["hashes"]))
+                counts = _Block(row).word_counts(len(hashes))
                 rows = [
-                    (share, block.number, block.hashes[own].tobytes(), pack(counts[own]), starts if share == block.hashes[END] % shares else 0)
-                    for share, own in _grouped(block.hashes % shares, shares)
+                    (share, row["block"], pack(np.diff(hashes[own], prepend=0)), pack(counts[own]))
+                    for share, own in _grouped(_word_shares(hashes, shares), shares)
                 ]
                 yield from _batch(asked, rows).to_batches()
 
-    asked = "share int, block long, hashes binary, counts binary, starts long"
-    answered = ANSWERS + ", tokens long, words long, starts long"
+    asked = "share int, block long, hashes binary, counts binary"
+    answered = ANSWERS + ", tokens long, words long"
 
     def count_words(group: pa.Table) -> pa.Table:
         rows, share = group.to_pylist(), group["share"][0].as_py()
-        hashes = [np.frombuffer(r["hashes"], np.int64) for r in rows]
+        hashes = [np.cumsum(unpack(r["hashes"])) for r in rows]
         distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
         counts = np.bincount(place, np.concatenate([unpack(r["counts"]) for r in rows]), len(distinct)).astype(np.int64)
-        totals = int(counts.sum()), int((counts > 0).sum()), sum(r["starts"] for r in rows)
+        totals = int(counts.sum()), int((counts > 0).sum())
         parts = np.split(place, np.cumsum([len(h) for h in hashes])[:-1])
         return _batch(
             answered,
-            [(r["block"], 0, share, pack(p * shares + share), pack(counts[p]), None, *totals) for r, p in zip(rows, parts)],
+            [(r["block"], 0, share, pack(np.diff(p, prepend=0)), pack(counts[p]), None, *totals) for r, p in zip(rows, parts)],
         )
 
-    blocks.mapInArrow(ask_words, asked).groupBy("share").applyInArrow(count_words, answered).write.parquet(f"{root}/words")
+    with freed_shuffles(spark):
+        blocks.mapInArrow(ask_words, asked).groupBy("share").applyInArrow(count_words, answered).write.parquet(f"{root}/words")
     words = spark.read.parquet(f"{root}/words")
-    totals = words.groupBy("share").agg(*(F.max(c).alias(c) for c in ("tokens", "words", "starts")))
-    tokens, vocabulary, starts = (x or 0 for x in totals.agg(F.sum("tokens"), F.sum("words"), F.sum("starts")).first())
+    totals = words.groupBy("share").agg(*(F.max(c).alias(c) for c in ("tokens", "words")))
+    tokens, vocabulary = (x or 0 for x in totals.agg(F.sum("tokens"), F.sum("words")).first())
     answers = words.select("block", "kind", "share", "ids", "counts", "numbers", F.lit(shares).alias("shares"))
 
-    asked_words = "share int, block long, contexts binary, words binary, counts binary, context_counts binary"
-
-    def questions(block: int, rows: tuple, places: np.ndarray) -> pa.Table:
-        contexts, word, counts, context_counts, dealt = (x[places] for x in rows[:5])
-        return _batch(
-            asked_words,
-            [
-                (share, block, pack(np.diff(contexts[at], prepend=0)), pack(word[at]), pack(counts[at]), pack(context_counts[at]))
-                for share, at in _grouped(dealt, shares)
-            ],
-        )
-
     def ask_pairs(block: pa.Table, replies: pa.Table) -> pa.Table:
         own = _Block(block.to_pylist()[0], replies.to_pylist())
         pairs = own.pairs(starts, tokens, shares)
-        return questions(own.number, pairs, np.arange(len(pairs[0])))
+        return questions(own.number, pairs, np.arange(len(pairs[0])), shares)
 
     def ask_triples(block: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.to_pylist()
         own = _Block(block.to_pylist()[0], replies)
         triples = own.triples(own.pairs(starts, tokens, shares), replies, tokens, shares)
-        return questions(own.number, triples, np.flatnonzero(triples[0]))
-
-    def count_after(group: pa.Table, kind: int) -> pa.Table:
-        rows, share = group.to_pylist(), group["share"][0].as_py()
-        asked_for = [(np.cumsum(unpack(r["contexts"])), unpack(r["words"])) for r in rows]
-        contexts, word = (np.concatenate(x) for x in zip(*asked_for))
-        counts, context_counts = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("counts", "context_counts"))
-        seen = np.flatnonzero(counts)
-        order = seen[np.lexsort((word[seen], contexts[seen]))]
-        contexts, word, counts, context_counts = (x[order] for x in (contexts, word, counts, context_counts))
-        first = np.flatnonzero((np.diff(contexts, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0))
-        summed = np.add.reduceat(counts, first) if len(first) else counts
-        trie = Trie(contexts[first], word[first], quantised(summed / (context_counts[first] + WEIGHT)))
-        places = [trie.find(*x) for x in asked_for]
-        # The last one is for what was not seen.
-        codes, summed = np.append(trie.codes, 0), np.append(summed, 0)
-        blocks_with = np.bincount(np.concatenate(places) % len(summed), minlength=len(summed))
-        blocks_with[-1] = 0
-        answers = []
-        for row, at in zip(rows, places):
-            shared = blocks_with[at] > 1
-            more = (pack(summed[at[shared]]), pack(np.where(shared, at * shares + share + 1, 0))) if kind == 1 else (None, None)
-            answers.append((row["block"], kind, share, pack(codes[at]), *more))
-        return _batch(ANSWERS, answers)
+        return questions(own.number, triples, np.flatnonzero(triples[0]), shares)
 
     def count_pairs(group: pa.Table) -> pa.Table:
         return count_after(group, 1)
@@ -306,11 +320,12 @@ def log_probabilities(spark: SparkSession, documents: DataFrame) -> DataFrame:
     def count_triples(group: pa.Table) -> pa.Table:
         return count_after(group, 2)
 
-    by_block = blocks.groupBy("block")
+    by_block = blocks.drop("hashes").groupBy("block")
     for name, ask, count in (("pairs", ask_pairs, count_pairs), ("triples", ask_triples, count_triples)):
-        questioned = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask, asked_words)
+        questioned = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask, QUESTIONS)
         counted = questioned.groupBy("share").applyInArrow(count, ANSWERS)
-        counted.write.parquet(f"{root}/{name}")
+        with freed_shuffles(spark):
+            counted.write.parquet(f"{root}/{name}")
         answers = answers.union(spark.read.parquet(f"{root}/{name}").withColumn("shares", F.lit(shares)))
 
     scores = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -7,7 +7,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgernest.llm import languages, quality, toxicity
@@ -15,7 +17,7 @@ from ledgernest.llm.near_duplicates import Similarity, near_duplicates
 from ledgernest.llm.packed_numbers import EliasFano, pack, unpack
 from ledgernest.llm.tokenizer_files import tokenizer_file
 from ledgernest.llm.top_scores import top_scores
-from ledgernest.llm.word_model import WEIGHT, log_probabilities
+from ledgernest.llm.word_model import WEIGHT, count_after, log_probabilities, questions
 
 SYLLABLES = {"xx": ["ba", "do", "ki", "lu", "me"], "yy": ["stra", "gro", "fle", "pni", "vru"]}
 
@@ -216,6 +218,40 @@ def test_word_model_equals_brute_force(spark):
     assert log_probabilities(spark, table.where("false")).count() == 0
 
 
+def test_word_model_frees_the_shuffles_of_stored_steps(spark, monkeypatch, tmp_path):
+    written = []
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, write = spark.conf.get(setting), DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        written.append((path.rsplit("/", 1)[1], spark.conf.get(setting)))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    table = spark.createDataFrame([(i, f"a b {i % 3}", i == 1) for i in range(9)], "doc_id long, text string, held_out boolean")
+    assert log_probabilities(spark, table).count() == 9
+    assert dict(written).items() >= {"words": "true", "pairs": "true", "triples": "true"}.items()
+    assert spark.conf.get(setting) == before
+
+
+def test_work_on_a_trie_does_not_grow_with_the_number_of_blocks(monkeypatch):
+    rng, decoded, chunk = np.random.default_rng(2), [], EliasFano.chunk
+    monkeypatch.setattr(EliasFano, "chunk", lambda self, number: decoded.append(number) or chunk(self, number))
+    keys = np.unique(rng.integers(0, 1 << 24, 100_000))
+    needed = []
+    for blocks in (2, 40):
+        decoded.clear()
+        asked = []
+        for number, own in enumerate(np.array_split(rng.permutation(keys), blocks)):
+            own = np.sort(own)
+            same = np.ones(len(own), np.int64)
+            asked.append(questions(number, (own >> 8, own & 255, same, same, 0 * own), np.arange(len(own)), 1))
+        answers = count_after(pa.concat_tables(asked), 2).to_pylist()
+        assert all((unpack(a["ids"]) > 0).all() for a in answers) and len(answers) == blocks
+        needed.append(len(decoded))
+    assert needed[0] == needed[1]
+
+
 def test_elias_fano_finds_successors():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 150_000))
     sequence, wanted = EliasFano(values), np.append(values[::97], values[::89] + 1)
