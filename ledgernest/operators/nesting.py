@@ -8,6 +8,7 @@ The nest join is split in two distributed steps:
    by key first and aggregated once: a partial array holds every row it
    covers, so map-side pre-aggregation would shuffle the same bytes and only
    add a hash-map pass (and Spark's sort-based fallback) on the map side.
+   Large tables are dealt to so many tasks that each sorts its rows in memory.
 2. :func:`attach_children` -- one left equi-join of the parents to that
    per-key table. Each parent row meets at most one nested row, so nothing
    multiplies; parents without children get ``[]``, never NULL.
@@ -33,6 +34,22 @@ from ledgernest.functions.arrays import empty_array, sorted_struct_list
 ACCOUNT_FIELDS = ["customerId", "accountId", "balance"]
 ACCOUNT_ORDER = ["accountId", "balance"]
 ADDRESS_FIELDS = ["addressId", "customerId", "streetNumber", "street", "city", "country"]
+# Rows that one task sorts and nests without spilling them to disk.
+ROWS_PER_TASK = 500_000
+
+
+def deal_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` shuffled by ``key``, a large table to tasks of about ``ROWS_PER_TASK`` rows.
+
+    Adaptive execution sizes tasks by their compressed bytes. Rows take many times that in
+    memory, and nesting sorts them more than once, so large tables would spill. One job counts the rows.
+    """
+    spark = rows.sparkSession
+    tasks = rows.count() // ROWS_PER_TASK
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(key)
+    # With fewer tasks than other shuffles have, a later join would shuffle the nested rows again.
+    return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
 
 
 def collect_children(
@@ -53,7 +70,7 @@ def collect_children(
     """
     if not keep_null_key:
         children = children.where(F.col(key).isNotNull())
-    by_key = children.repartition(key)
+    by_key = deal_by_key(children, key)
     return by_key.groupBy(key).agg(sorted_struct_list(fields, order, constant=[key]).alias(name), *extra)
 
 

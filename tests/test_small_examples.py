@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgernest import schemas
+from ledgernest.operators import nesting
 from ledgernest.operators.nesting import ACCOUNT_FIELDS, ACCOUNT_ORDER, collect_children, nest_join
 from ledgernest.operators.selection import filter_contains, project_keys
 from ledgernest.operators.stats import account_stats, fill_numeric_nulls, left_join_stats
@@ -73,3 +76,12 @@ def test_document_widens_a_summary_stored_with_narrow_types(spark):
     assert doc.schema.simpleString() == schemas.CUSTOMER_DOCUMENT.simpleString()
     row = doc.first()
     assert row.accounts[0].balance == 5 and row.address[0].streetNumber == 1
+
+
+def test_large_tables_are_nested_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nesting, "ROWS_PER_TASK", 5)
+    rows = spark.range(400).selectExpr("concat('C', id % 200) AS customerId", "concat('A', id) AS accountId", "id AS balance")
+    arrays = collect_children(rows, "customerId", "accounts", ACCOUNT_FIELDS, ACCOUNT_ORDER)
+    found = arrays.select(F.spark_partition_id().alias("task"), F.size("accounts").alias("n")).collect()
+    assert [r.n for r in found] == [2] * 200
+    assert len({r.task for r in found}) > 40
