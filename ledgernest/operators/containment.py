@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgernest.operators.joins import broadcast_if_small
@@ -95,14 +95,16 @@ def nest_contains(
     fields: Sequence[str],
     order: Sequence[str],
     key: str = "customerId",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per key with children: ``key`` and the ordered array ``name``.
+    """One row per key with children: ``key``, the ordered array ``name`` and the aggregates ``extra``.
 
+    ``extra`` covers the same rows; in those of the key itself ``parent_key`` equals ``key``.
     Keys that are no parent's are left in, with their own rows: joining the
     arrays to the parents drops them, without a join of the child rows before.
     """
     own = children.withColumn(PARENT_KEY, F.col(key))
     rows = own.unionByName(leaked_rows(parents, children, key))
-    nested = collect_children(rows, PARENT_KEY, name, fields, order)
+    nested = collect_children(rows, PARENT_KEY, name, fields, order, extra)
     return nested.withColumnRenamed(PARENT_KEY, key)
 

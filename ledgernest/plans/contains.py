@@ -36,11 +36,11 @@ def account_summary_contains(customers: DataFrame, accounts: DataFrame) -> DataF
     """Account summary whose arrays use substring matching; statistics stay exact."""
     customers = schemas.conform(customers, schemas.CUSTOMER)
     accounts = schemas.conform(accounts, schemas.ACCOUNT)
-    nested = nest_contains(customers, accounts, "accounts", ACCOUNT_FIELDS, CONTAINS_ACCOUNT_ORDER)
-    with_arrays = attach_children(customers, nested, "customerId", "accounts", schemas.ACCOUNT)
-    per_key = accounts.where(F.col("customerId").isNotNull()).groupBy("customerId").agg(*stat_aggregates())
-    stats = finish_stats(per_key, ["customerId"])
-    joined = with_arrays.join(stats, on="customerId", how="left").select(*with_arrays.columns, *STAT_COLUMNS)
+    own = F.col(PARENT_KEY) == F.col("customerId")
+    exact = stat_aggregates(F.when(own, F.col("customerId")), F.when(own, F.col("balance")))
+    nested = nest_contains(customers, accounts, "accounts", ACCOUNT_FIELDS, CONTAINS_ACCOUNT_ORDER, extra=exact)
+    per_key = finish_stats(nested, ["customerId", "accounts"])
+    joined = attach_children(customers, per_key, "customerId", "accounts", schemas.ACCOUNT, carry=STAT_COLUMNS)
     return fill_numeric_nulls(joined, STAT_COLUMNS)
 
 

@@ -68,3 +68,8 @@ def test_only_substrings_that_begin_like_a_parent_key(spark):
     children = spark.createDataFrame([("IND0000057",), ("7IND573 IND57",), ("57575757575757",)], [CHILD_KEY])
     got = sorted(r.parent_key for r in _distinct_substrings(children, parents).select(PARENT_KEY).collect())
     assert got == ["IND0000057", "IND57"]
+
+
+def test_statistics_come_with_the_arrays(frames):
+    plan = account_summary_contains(*frames)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 1
