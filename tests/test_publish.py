@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -89,3 +90,9 @@ def test_rerun_after_a_stop_between_writes(spark, scratch, monkeypatch):
     summary = spark.read.parquet(f"{scratch}/summary")
     assert sorted(r.customerId or "" for r in summary.collect()) == ["", "C1", "C2"]
     assert spark.read.parquet(f"{scratch}/invalid").count() == 0
+
+
+def test_stored_tables_are_packed_tightly(spark, scratch):
+    publish_documents(*frames(spark, BAD), folders(scratch), strict=False)
+    names = [path.name for path in Path(scratch).glob("*/*.parquet")]
+    assert names and all(name.endswith(".zstd.parquet") for name in names)
